@@ -9,14 +9,22 @@ return the stored result read back.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.constants import QUOTE_FIELDS
+from marketlens.constants import DEFAULT_BUCKET_SECONDS, FEATURE_SOURCES, QUOTE_FIELDS
+from marketlens.functions.parsing import epoch_second, hour_start, utc_date
+from marketlens.functions.text import standardize_source
 from marketlens.operators import normalize as norm
+from marketlens.operators import quality
 from marketlens.operators import sentiment as senti
+from marketlens.operators.series import next_in_series, time_bucket
+from marketlens.plans import backtest as bt
+from marketlens.plans import dashboard, evaluation, serving, snapshots
 from marketlens.plans import features as feat
-from marketlens.sources import tables
+from marketlens.plans import models, training
+from marketlens.sources import sinks, storage, tables
 
 
 # ---------------------------------------------------------------- ingestion
@@ -86,3 +94,461 @@ def sentiment_history(spark: SparkSession, root: str) -> DataFrame:
 def pivot_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """One row per snapshot with the twelve sentiment feature columns."""
     return senti.pivot_sentiment(tables.news(spark, root), tables.lexicon(spark, root))
+
+
+def latest_news_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of the greatest load version overall."""
+    return norm.stamp_news(senti.latest_snapshot(tables.news(spark, root)))
+
+
+def refresh_sentiment_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Sentiment statistics per standardized source of the newest snapshot (not stored)."""
+    return senti.current_sentiment(tables.news(spark, root), tables.lexicon(spark, root)).select(
+        "source", *senti.STAT_COLUMNS
+    )
+
+
+def refresh_sentiment(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Publish the newest snapshot's statistics per source, replacing the published table."""
+    store = store or storage.new_run_folder(spark, "refresh_sentiment")
+    return sinks.replace_table(refresh_sentiment_stats(spark, root), f"{store}/current_sentiment")
+
+
+def pivot_current_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """The current sentiment as one row of twelve feature columns."""
+    return senti.pivot_stats(refresh_sentiment_stats(spark, root), [])
+
+
+def news_source_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw source spelling, its standardized name, whether features use it, and its volume."""
+    news = tables.news(spark, root)
+    standardized = standardize_source("source")
+    return news.groupBy("source").agg(
+        F.first(standardized).alias("standardized"),
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("version").alias("versions"),
+    ).select(
+        "source",
+        "standardized",
+        F.col("standardized").isin(*FEATURE_SOURCES).alias("used"),
+        "rows",
+        "versions",
+    )
+
+
+def sentiment_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot and feature source: mean sentiment with a one-deviation band."""
+    return senti.sentiment_bands(pivot_sentiment(spark, root))
+
+
+def append_news_snapshot(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load every news version into a snapshot store partitioned by version and source."""
+    store = store or storage.new_run_folder(spark, "news_snapshots")
+    path = f"{store}/news"
+    snapshots.append_snapshots(tables.news(spark, root), path)
+    return snapshots.read_snapshots(spark, path)
+
+
+# ---------------------------------------------------------------- ticks, quality
+
+def dedupe_ticks_by_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    """One tick per (product_id, timestamp): the one with the smallest trade_id."""
+    ticks = norm.normalize_ticks(tables.ticks(spark, root)).where(F.col("timestamp").isNotNull())
+    first = F.min_by(F.struct("trade_id", "price"), F.col("trade_id"))
+    return ticks.groupBy("product_id", "timestamp").agg(first.alias("t")).select(
+        "product_id", "timestamp", F.col("t.trade_id").alias("trade_id"), F.col("t.price").alias("price")
+    )
+
+
+def daily_tick_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks and priced ticks per product and UTC day."""
+    ticks = norm.timed_ticks(tables.ticks(spark, root))
+    return ticks.groupBy("product_id", utc_date("timestamp").alias("date")).agg(
+        F.count(F.lit(1)).alias("ticks"), F.count("price").alias("priced_ticks")
+    )
+
+
+def price_envelope(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly 24-hour envelope per product: first open, lowest low and highest high."""
+    ticks = norm.timed_ticks(tables.ticks(spark, root))
+
+    def finite(c):
+        return F.when(~F.isnan(F.col(c)), F.col(c))
+
+    return ticks.groupBy("product_id", hour_start("timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("ticks"),
+        F.min_by("open_24h", F.struct("timestamp", "trade_id")).alias("open_24h"),
+        F.min(finite("low_24h")).alias("low_24h"),
+        F.max(finite("high_24h")).alias("high_24h"),
+    )
+
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Row and NULL counts of every column of the raw tick history."""
+    return quality.null_profile(tables.ticks(spark, root))
+
+
+def describe_served_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Summary statistics of every quote field of the served ticks."""
+    served = norm.distinct_ticks(norm.normalize_ticks(tables.ticks(spark, root)))
+    return quality.describe_columns(served, QUOTE_FIELDS)
+
+
+def latest_date(spark: SparkSession, root: str) -> DataFrame:
+    """Greatest UTC date in tick history and in the served predictions, in one row."""
+    tick_dates = norm.normalize_ticks(tables.ticks(spark, root)).select(
+        utc_date("timestamp").alias("d"), F.lit(True).alias("is_tick")
+    )
+    prediction_dates = tables.predictions(spark, root).select(
+        utc_date("timestamp").alias("d"), F.lit(False).alias("is_tick")
+    )
+    both = tick_dates.unionByName(prediction_dates)
+    return both.agg(
+        F.max(F.when(F.col("is_tick"), F.col("d"))).alias("tick_date"),
+        F.max(F.when(~F.col("is_tick"), F.col("d"))).alias("prediction_date"),
+    )
+
+
+# ---------------------------------------------------------------- serving
+
+def export_transactions_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The served transaction rows: one per hash."""
+    return norm.distinct_transactions(tables.transactions(spark, root)).select(*norm.TRANSACTION_COLUMNS)
+
+
+def export_ticks_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The served tick rows: one per (product_id, trade_id), without sequence and time."""
+    return norm.distinct_ticks(norm.normalize_ticks(tables.ticks(spark, root))).select(*norm.SERVED_TICK_COLUMNS)
+
+
+def export_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Upsert tick and transaction history into keyed serving tables; return the served ticks."""
+    store = store or storage.new_run_folder(spark, "serving")
+    serving.export_ticks(export_ticks_rows(spark, root), f"{store}/ticks")
+    serving.export_transactions(export_transactions_rows(spark, root), f"{store}/transactions")
+    return serving.read_served(spark, f"{store}/ticks", norm.SERVED_TICK_COLUMNS)
+
+
+def export_transactions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Upsert transaction history into the served transaction table keyed by hash."""
+    store = store or storage.new_run_folder(spark, "serving")
+    serving.export_transactions(export_transactions_rows(spark, root), f"{store}/transactions")
+    return serving.read_served(spark, f"{store}/transactions", norm.TRANSACTION_COLUMNS)
+
+
+def serving_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Served tick and transaction counts against history within the served time extent."""
+    served_ticks = export_ticks_rows(spark, root)
+    served_tx = export_transactions_rows(spark, root)
+    history_ticks = norm.normalize_ticks(tables.ticks(spark, root)).select("timestamp")
+    history_tx = tables.transactions(spark, root).select(F.timestamp_seconds("x.time").alias("timestamp"))
+    return serving.reconcile(served_ticks, history_ticks, "ticks").unionByName(
+        serving.reconcile(served_tx, history_tx, "transactions")
+    )
+
+
+# ---------------------------------------------------------------- predictions, backtests
+
+def _predictions(spark: SparkSession, root: str) -> DataFrame:
+    return bt.distinct_predictions(tables.predictions(spark, root))
+
+
+def latest_day_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """All served predictions of the last UTC date present, repeats kept."""
+    preds = tables.predictions(spark, root)
+    return bt.latest_day(preds).select(*preds.columns)
+
+
+def column_extent(spark: SparkSession, root: str) -> DataFrame:
+    """Time range and model-output range of the served predictions."""
+    return tables.predictions(spark, root).agg(
+        F.min("timestamp").alias("first_time"),
+        F.max("timestamp").alias("last_time"),
+        F.min("probability").alias("min_probability"),
+        F.max("probability").alias("max_probability"),
+        F.min("prediction").alias("min_prediction"),
+        F.max("prediction").alias("max_prediction"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
+def predictions_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first thousand distinct served predictions by time (a top-k report)."""
+    return (
+        _predictions(spark, root)
+        .select("timestamp", "product_id", "trade_id", "price", "probability", "prediction")
+        .orderBy("timestamp", "product_id", "trade_id")
+        .limit(1000)
+    )
+
+
+def probability_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 10th and 90th probability percentiles per product on the latest day."""
+    rows = bt.latest_day(_predictions(spark, root))
+    bounds = bt.approximate_bounds(rows, ["product_id", "date"])
+    return bounds.select("product_id", "date", "rows", "lower", "upper")
+
+
+def trade_decision(spark: SparkSession, root: str) -> DataFrame:
+    """BUY, SELL or NOTHING per served prediction from its product-day percentiles."""
+    rows = bt.with_date(_predictions(spark, root))
+    return bt.trade_decisions(rows, ["product_id", "date"]).select(
+        "product_id", "trade_id", "timestamp", "probability", "lower", "upper", "decision"
+    )
+
+
+def forward_price_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Next price of the same product over this price, per served prediction."""
+    rows = _predictions(spark, root).select("product_id", "trade_id", "timestamp", "price")
+    rows = rows.withColumn("_bucket", time_bucket(epoch_second("timestamp"), DEFAULT_BUCKET_SECONDS))
+    nxt = next_in_series(rows, ["product_id"], list(bt.ORDER), "_bucket", ["price"], prefix="next_")
+    return nxt.select(
+        "product_id",
+        "trade_id",
+        "timestamp",
+        "price",
+        F.when(F.col("price") != 0, F.try_divide("next_price", "price")).alias("potential_price_change"),
+    )
+
+
+def position_state(spark: SparkSession, root: str) -> DataFrame:
+    """Latest BUY/SELL carried forward on the latest day, and the resulting book state."""
+    return bt.roi_latest_day(tables.predictions(spark, root)).select(
+        "product_id", "trade_id", "timestamp", "decision", "last_action", "state"
+    )
+
+
+def roi_backtest_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Running return per product over the latest day (not stored)."""
+    return bt.roi_latest_day(tables.predictions(spark, root)).select(
+        "product_id", "trade_id", "timestamp", "roi", "decision", "potential_price_change"
+    )
+
+
+def roi_backtest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Backtest the latest day and replace the stored ROI table with the result."""
+    store = store or storage.new_run_folder(spark, "roi")
+    return sinks.replace_table(roi_backtest_rows(spark, root), f"{store}/roi")
+
+
+def roi_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """End-of-day return and trade counts per product and day, each day evaluated alone."""
+    return bt.daily_summary(bt.roi_each_day(tables.predictions(spark, root))).select(
+        "product_id", "date", "rows", "buys", "sells", "final_roi", "final_state"
+    )
+
+
+def roi_full_history(spark: SparkSession, root: str) -> DataFrame:
+    """Running return per product over all days, positions carried across days."""
+    return bt.roi_history(tables.predictions(spark, root)).select(
+        "product_id", "trade_id", "timestamp", "decision", "state", "potential_price_change", "roi"
+    )
+
+
+def prediction_auc_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """AUC of served probabilities against the realized next-tick direction per product and day."""
+    return evaluation.auc_by_day(_predictions(spark, root))
+
+
+# ---------------------------------------------------------------- dashboard
+
+def panel_price(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, highest and lowest served price per hour."""
+    return dashboard.panel_price(_predictions(spark, root))
+
+
+def panel_probability(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, highest and lowest model probability per hour."""
+    return dashboard.panel_probability(_predictions(spark, root))
+
+
+def panel_tick_count(spark: SparkSession, root: str) -> DataFrame:
+    """Scored ticks per hour (NULL for an empty hour)."""
+    return dashboard.panel_tick_count(_predictions(spark, root))
+
+
+def panel_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Tick-weighted mean of each feature source's average sentiment per hour."""
+    return dashboard.panel_sentiment(_predictions(spark, root))
+
+
+def panel_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Highest best bid and lowest best ask per hour."""
+    return dashboard.panel_quotes(_predictions(spark, root))
+
+
+def panel_transaction_count(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct chain transactions per hour (NULL for an empty hour)."""
+    return dashboard.panel_transaction_count(tables.transactions(spark, root))
+
+
+def panel_price_change(spark: SparkSession, root: str) -> DataFrame:
+    """Per product and hour of the ROI table: highest, lowest and last potential price change."""
+    return dashboard.panel_price_change(roi_backtest_rows(spark, root))
+
+
+def panel_roi(spark: SparkSession, root: str) -> DataFrame:
+    """Per product and hour of the ROI table: the last return on investment."""
+    return dashboard.panel_roi(roi_backtest_rows(spark, root))
+
+
+# ---------------------------------------------------------------- training and models
+
+# Time range the momentum report is cut to (open bounds).
+MOMENTUM_FROM = "2026-02-10T00:00:00Z"
+MOMENTUM_TO = "2026-02-12T00:00:00Z"
+
+
+def next_tick_label(spark: SparkSession, root: str) -> DataFrame:
+    """Per tick, 1 if the same product's next tick has a strictly higher price; last ticks dropped."""
+    ticks = norm.timed_ticks(tables.ticks(spark, root)).select(
+        "product_id", "trade_id", "timestamp", F.coalesce("price", F.lit(0.0)).alias("price")
+    )
+    return training.label_next_rise(ticks)
+
+
+def training_table(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Build the labelled training rows, store them as a catalog table and read them back."""
+    store = store or storage.new_run_folder(spark, "training")
+    rows = training.training_rows(batch_features(spark, root))
+    return training.write_training_table(spark, rows, f"{store}/warehouse")
+
+
+def training_data(spark: SparkSession, root: str) -> DataFrame:
+    """The stored labelled training table: 28 features per tick plus the next-price label."""
+    return training_table(spark, root)
+
+
+def training_table_check(spark: SparkSession, root: str) -> DataFrame:
+    """Row and NULL counts of every stored training column; fails when any NULL is found."""
+    stored = training_table(spark, root)
+    report = quality.null_profile(stored, list(training.TRAINING_COLUMNS))
+    failed = [r["column_name"] for r in report.where(F.col("nulls") > 0).select("column_name").collect()]
+    if failed:
+        raise ValueError(f"training table has NULL values in: {', '.join(failed)}")
+    return report
+
+
+def split_last_day(spark: SparkSession, root: str) -> DataFrame:
+    """Each training row tagged train (earlier days) or test (the latest day)."""
+    return training.split_dates(training_table(spark, root)).select(
+        "product_id", "trade_id", "timestamp", "split"
+    )
+
+
+def rolling_label_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Share of up-moves over the last 10 and 1000 ticks of each product."""
+    return training.rolling_label_mean(training_table(spark, root))
+
+
+def momentum_indicator(spark: SparkSession, root: str) -> DataFrame:
+    """2 x (10-tick up share) - 1 per tick, computed on whole series, then cut to a time range."""
+    return training.momentum_indicator(training_table(spark, root), MOMENTUM_FROM, MOMENTUM_TO)
+
+
+def _split(spark: SparkSession, root: str, store: str | None = None) -> models.Split:
+    return models.split_last_day(training_table(spark, root, store))
+
+
+def _metrics_row(spark: SparkSession, values: dict, schema: str) -> DataFrame:
+    return spark.createDataFrame([values], schema=schema)
+
+
+def model_training(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Fit the logistic model on earlier days, score the latest day, save the model."""
+    store = store or storage.new_run_folder(spark, "model")
+    split = _split(spark, root, store)
+    train_rows, test_rows = split.train.count(), split.test.count()
+    train_auc = test_auc = None
+    if train_rows:
+        model = models.fit(models.logistic(), split.train)
+        model.write().overwrite().save(f"{store}/model")
+        train_auc = models.auc(models.probability_scores(model, split.train), "probability")
+        test_auc = models.auc(models.probability_scores(model, split.test), "probability")
+    return _metrics_row(
+        spark,
+        {"train_rows": train_rows, "test_rows": test_rows, "train_auc": train_auc, "test_auc": test_auc},
+        "train_rows bigint, test_rows bigint, train_auc double, test_auc double",
+    )
+
+
+def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
+    """The shipped logistic regression fitted on earlier days, scoring the latest day."""
+    return models.fit_and_score(models.logistic(), _split(spark, root))
+
+
+def fit_decision_tree(spark: SparkSession, root: str) -> DataFrame:
+    """A decision tree fitted on earlier days, scoring the latest day."""
+    return models.fit_and_score(models.decision_tree(), _split(spark, root))
+
+
+def fit_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Gradient-boosted trees fitted on earlier days, scoring the latest day."""
+    return models.fit_and_score(models.boosted_trees(), _split(spark, root))
+
+
+def fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
+    """A seeded random forest fitted on earlier days, scoring the latest day."""
+    return models.fit_and_score(models.random_forest(), _split(spark, root))
+
+
+def fit_svc(spark: SparkSession, root: str) -> DataFrame:
+    """A linear support vector classifier fitted on earlier days; margins on the latest day."""
+    return models.fit_and_score(models.linear_svc(), _split(spark, root), margin=True)
+
+
+def predict_batch(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Score every training row with the saved logistic model."""
+    store = store or storage.new_run_folder(spark, "model")
+    split = _split(spark, root, store)
+    models.fit(models.logistic(), split.train).write().overwrite().save(f"{store}/model")
+    saved = PipelineModel.load(f"{store}/model")
+    return models.probability_scores(saved, split.train.unionByName(split.test))
+
+
+def model_roundtrip(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Save the fitted model, load it back and score the test rows with both."""
+    store = store or storage.new_run_folder(spark, "model")
+    split = _split(spark, root, store)
+    fitted = models.fit(models.logistic(), split.train)
+    fitted.write().overwrite().save(f"{store}/model")
+    loaded = PipelineModel.load(f"{store}/model")
+    keep = models.KEY
+    before = models.probability_scores(fitted, split.test, keep).select(
+        *keep, F.col("probability").alias("probability_before")
+    )
+    after = models.probability_scores(loaded, split.test, keep).select(
+        *keep, F.col("probability").alias("probability_after")
+    )
+    return before.join(after, on=list(keep), how="inner")
+
+
+def tune_logistic(spark: SparkSession, root: str) -> DataFrame:
+    """Penalty chosen on the last training day; validation and test AUC of the refit model."""
+    split = _split(spark, root)
+    penalty, validation, model = models.tune_logistic(split)
+    test_auc = models.auc(models.probability_scores(model, split.test), "probability")
+    return _metrics_row(
+        spark,
+        {"chosen_penalty": float(penalty), "validation_auc": validation, "test_auc": test_auc},
+        "chosen_penalty double, validation_auc double, test_auc double",
+    )
+
+
+def compare_models(spark: SparkSession, root: str) -> DataFrame:
+    """Train and test AUC of every classifier family on the same last-day split."""
+    split = _split(spark, root)
+    rows = []
+    for name, (make, margin) in models.FAMILIES.items():
+        model = models.fit(make(), split.train)
+        score = models.margin_scores if margin else models.probability_scores
+        col = "margin" if margin else "probability"
+        rows.append((name, models.auc(score(model, split.train), col), models.auc(score(model, split.test), col)))
+        if name == "logistic":
+            _, _, tuned = models.tune_logistic(split)
+            rows.append((
+                "tuned_logistic",
+                models.auc(models.probability_scores(tuned, split.train), "probability"),
+                models.auc(models.probability_scores(tuned, split.test), "probability"),
+            ))
+    return spark.createDataFrame(rows, "model string, train_auc double, test_auc double")
