@@ -25,6 +25,7 @@ from marketlens.plans import dashboard, evaluation, serving, snapshots
 from marketlens.plans import features as feat
 from marketlens.plans import models, training
 from marketlens.sources import sinks, storage, tables
+from marketlens.streaming import feed as live_feed
 
 
 # ---------------------------------------------------------------- ingestion
@@ -552,3 +553,44 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
                 models.auc(models.probability_scores(tuned, split.test), "probability"),
             ))
     return spark.createDataFrame(rows, "model string, train_auc double, test_auc double")
+
+
+# ---------------------------------------------------------------- feed checks
+
+def feed_message_validation(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Per topic: replays, malformed messages, missing event times and late deliveries.
+
+    Malformed distinct records are written to a quarantine table with their
+    topic, partition and offset.
+    """
+    store = store or storage.new_run_folder(spark, "feed_validation")
+    raw = tables.feed(spark, root)
+    totals = raw.groupBy("topic").agg(F.count(F.lit(1)).alias("records"))
+    checked = live_feed.event_time(raw.dropDuplicates(list(live_feed.RECORD_KEY)))
+    known = F.col("well_formed") & F.col("event_time").isNotNull()
+    delay = (F.unix_micros("timestamp") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    checked.where(~F.col("well_formed")).select(
+        "topic", "partition", "offset", "timestamp", live_feed.value_text().alias("value")
+    ).write.mode("overwrite").parquet(f"{store}/quarantine")
+    stats = checked.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("distinct_records"),
+        F.count_if(~F.col("well_formed")).alias("malformed"),
+        F.count_if(F.col("well_formed") & F.col("event_time").isNull()).alias("no_event_time"),
+        F.count_if(known & (delay > 60)).alias("late"),
+        F.max(F.when(known, delay)).alias("max_delay_seconds"),
+    )
+    return totals.join(stats, on="topic", how="left").select(
+        "topic",
+        "records",
+        "distinct_records",
+        (F.col("records") - F.col("distinct_records")).alias("replayed"),
+        "malformed",
+        "no_event_time",
+        "late",
+        "max_delay_seconds",
+    )
+
+
+def labelled_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 28 features of every historical tick with its next-price label (not stored)."""
+    return training.training_rows(batch_features(spark, root))

@@ -76,13 +76,16 @@ def price_means_by_second(
 
 def transaction_counts_by_second(
     seconds: DataFrame,
-    transactions_raw: DataFrame,
+    tx_seconds: DataFrame,
     horizons=HORIZONS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Trailing transaction counts for each distinct ``sec`` of ``seconds``."""
+    """Trailing transaction counts for each distinct ``sec`` of ``seconds``.
+
+    ``tx_seconds`` holds one row per distinct transaction with its ``sec``.
+    """
     per_second = (
-        transaction_seconds(transactions_raw)
+        tx_seconds
         .groupBy("sec")
         .agg(F.count("*").alias("tx_n"))
     )
@@ -127,7 +130,9 @@ def trailing_transaction_count(
 ) -> DataFrame:
     """Per tick: chain transactions in the previous 15, 30 and 60 whole seconds."""
     ticks = tick_seconds(timed_ticks(ticks_raw)).select("product_id", "trade_id", "timestamp", "sec")
-    counts = transaction_counts_by_second(ticks, transactions_raw, bucket_seconds=bucket_seconds)
+    counts = transaction_counts_by_second(
+        ticks, transaction_seconds(transactions_raw), bucket_seconds=bucket_seconds
+    )
     return ticks.join(counts, on="sec", how="left").select(
         "product_id", "trade_id", "timestamp", *TX_COUNT_COLUMNS
     )
@@ -144,20 +149,21 @@ def asof_sentiment(ticks_raw: DataFrame, news: DataFrame, lexicon: DataFrame) ->
 
 def features_from_typed(
     ticks: DataFrame,
-    transactions_raw: DataFrame,
+    tx_seconds: DataFrame,
     pivoted: DataFrame,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """The 28 features for typed, distinct, timed ticks.
 
-    ``ticks`` carries the normalized tick columns; ``pivoted`` is the
-    pivoted sentiment history. Second-level features are joined to the
+    ``ticks`` carries the normalized tick columns; ``tx_seconds`` one row
+    per distinct transaction with its epoch second ``sec``; ``pivoted`` is
+    the pivoted sentiment history. Second-level features are joined to the
     (market, second) summary first, so the tick rows are joined once.
     """
     ticks = tick_seconds(ticks)
     means = price_means_by_second(ticks, bucket_seconds=bucket_seconds)
     seconds = means.select("sec").distinct()
-    counts = transaction_counts_by_second(seconds, transactions_raw, bucket_seconds=bucket_seconds)
+    counts = transaction_counts_by_second(seconds, tx_seconds, bucket_seconds=bucket_seconds)
     sentiment = sentiment_by_second(seconds, pivoted).drop("snapshot_time")
     per_second = counts.join(sentiment, on="sec", how="inner")
     per_key = means.join(per_second, on="sec", how="left")
@@ -182,5 +188,8 @@ def batch_features(
 ) -> DataFrame:
     """One row of 28 zero-filled features per distinct historical tick with an event time."""
     return features_from_typed(
-        timed_ticks(ticks_raw), transactions_raw, pivot_sentiment(news, lexicon), bucket_seconds
+        timed_ticks(ticks_raw),
+        transaction_seconds(transactions_raw),
+        pivot_sentiment(news, lexicon),
+        bucket_seconds,
     )

@@ -67,6 +67,8 @@ def upsert_by_key(
     spark = df.sparkSession
     keys, partition_cols = list(keys), list(partition_cols)
     incoming = df.dropDuplicates(keys)
+    if incoming.isEmpty():
+        return
     existing = read_parquet_table(spark, path) if path_exists(spark, path) else None
     if existing is None:
         incoming.write.mode("append").partitionBy(*partition_cols).parquet(path)
@@ -80,9 +82,11 @@ def upsert_by_key(
         incoming.select(*keys), on=keys, how="left_anti"
     )
     staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    kept.unionByName(incoming).write.partitionBy(*partition_cols).parquet(staging)
+    merged = kept.unionByName(incoming)
+    merged.write.partitionBy(*partition_cols).parquet(staging)
     (
-        spark.read.parquet(staging)
+        spark.read.schema(merged.schema)
+        .parquet(staging)
         .select(*incoming.columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
