@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Tokens are maximal runs of Unicode letters, digits and the apostrophe.
 TOKEN_PATTERN = r"[\p{L}\p{N}']+"
 
+# Text made only of white space or separator characters counts as blank.
+BLANK_PATTERN = r"^[\s\p{Z}\x0B]*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -21,7 +24,7 @@ def standardize_source(c: Column | str) -> Column:
 def blank_text(c: Column | str) -> Column:
     """True when the text is NULL or holds only white space."""
     c = _col(c)
-    return c.isNull() | c.rlike(r"(?U)^\s*$")
+    return c.isNull() | c.rlike(BLANK_PATTERN)
 
 
 def tokens(c: Column | str) -> Column:

@@ -21,7 +21,7 @@ from marketlens.operators import quality
 from marketlens.operators import sentiment as senti
 from marketlens.operators.series import next_in_series, time_bucket
 from marketlens.plans import backtest as bt
-from marketlens.plans import dashboard, evaluation, serving, snapshots
+from marketlens.plans import dashboard, evaluation, reports, serving, snapshots
 from marketlens.plans import features as feat
 from marketlens.plans import models, training
 from marketlens.sources import sinks, storage, tables
@@ -154,60 +154,32 @@ def append_news_snapshot(spark: SparkSession, root: str, store: str | None = Non
 
 def dedupe_ticks_by_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """One tick per (product_id, timestamp): the one with the smallest trade_id."""
-    ticks = norm.normalize_ticks(tables.ticks(spark, root)).where(F.col("timestamp").isNotNull())
-    first = F.min_by(F.struct("trade_id", "price"), F.col("trade_id"))
-    return ticks.groupBy("product_id", "timestamp").agg(first.alias("t")).select(
-        "product_id", "timestamp", F.col("t.trade_id").alias("trade_id"), F.col("t.price").alias("price")
-    )
+    return reports.dedupe_ticks_by_timestamp(tables.ticks(spark, root))
 
 
 def daily_tick_counts(spark: SparkSession, root: str) -> DataFrame:
     """Ticks and priced ticks per product and UTC day."""
-    ticks = norm.timed_ticks(tables.ticks(spark, root))
-    return ticks.groupBy("product_id", utc_date("timestamp").alias("date")).agg(
-        F.count(F.lit(1)).alias("ticks"), F.count("price").alias("priced_ticks")
-    )
+    return reports.daily_tick_counts(tables.ticks(spark, root))
 
 
 def price_envelope(spark: SparkSession, root: str) -> DataFrame:
     """Hourly 24-hour envelope per product: first open, lowest low and highest high."""
-    ticks = norm.timed_ticks(tables.ticks(spark, root))
-
-    def finite(c):
-        return F.when(~F.isnan(F.col(c)), F.col(c))
-
-    return ticks.groupBy("product_id", hour_start("timestamp").alias("hour")).agg(
-        F.count(F.lit(1)).alias("ticks"),
-        F.min_by("open_24h", F.struct("timestamp", "trade_id")).alias("open_24h"),
-        F.min(finite("low_24h")).alias("low_24h"),
-        F.max(finite("high_24h")).alias("high_24h"),
-    )
+    return reports.price_envelope(tables.ticks(spark, root))
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
     """Row and NULL counts of every column of the raw tick history."""
-    return quality.null_profile(tables.ticks(spark, root))
+    return reports.null_profile(tables.ticks(spark, root))
 
 
 def describe_served_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Summary statistics of every quote field of the served ticks."""
-    served = norm.distinct_ticks(norm.normalize_ticks(tables.ticks(spark, root)))
-    return quality.describe_columns(served, QUOTE_FIELDS)
+    return reports.describe_served_ticks(tables.ticks(spark, root))
 
 
 def latest_date(spark: SparkSession, root: str) -> DataFrame:
     """Greatest UTC date in tick history and in the served predictions, in one row."""
-    tick_dates = norm.normalize_ticks(tables.ticks(spark, root)).select(
-        utc_date("timestamp").alias("d"), F.lit(True).alias("is_tick")
-    )
-    prediction_dates = tables.predictions(spark, root).select(
-        utc_date("timestamp").alias("d"), F.lit(False).alias("is_tick")
-    )
-    both = tick_dates.unionByName(prediction_dates)
-    return both.agg(
-        F.max(F.when(F.col("is_tick"), F.col("d"))).alias("tick_date"),
-        F.max(F.when(~F.col("is_tick"), F.col("d"))).alias("prediction_date"),
-    )
+    return reports.latest_date(tables.ticks(spark, root), tables.predictions(spark, root))
 
 
 # ---------------------------------------------------------------- serving
@@ -256,31 +228,17 @@ def _predictions(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_day_predictions(spark: SparkSession, root: str) -> DataFrame:
     """All served predictions of the last UTC date present, repeats kept."""
-    preds = tables.predictions(spark, root)
-    return bt.latest_day(preds).select(*preds.columns)
+    return reports.latest_day_predictions(tables.predictions(spark, root))
 
 
 def column_extent(spark: SparkSession, root: str) -> DataFrame:
     """Time range and model-output range of the served predictions."""
-    return tables.predictions(spark, root).agg(
-        F.min("timestamp").alias("first_time"),
-        F.max("timestamp").alias("last_time"),
-        F.min("probability").alias("min_probability"),
-        F.max("probability").alias("max_probability"),
-        F.min("prediction").alias("min_prediction"),
-        F.max("prediction").alias("max_prediction"),
-        F.count(F.lit(1)).alias("rows"),
-    )
+    return reports.column_extent(tables.predictions(spark, root))
 
 
 def predictions_preview(spark: SparkSession, root: str) -> DataFrame:
     """The first thousand distinct served predictions by time (a top-k report)."""
-    return (
-        _predictions(spark, root)
-        .select("timestamp", "product_id", "trade_id", "price", "probability", "prediction")
-        .orderBy("timestamp", "product_id", "trade_id")
-        .limit(1000)
-    )
+    return reports.predictions_preview(tables.predictions(spark, root))
 
 
 def probability_bounds(spark: SparkSession, root: str) -> DataFrame:
