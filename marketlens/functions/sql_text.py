@@ -57,11 +57,10 @@ FROM chain_transactions
 WHERE x IS NOT NULL AND x.hash IS NOT NULL AND x.time IS NOT NULL
 """
 
-# One row per (version, source, headline) with a sentiment score.
-SCORED_HEADLINES = r"""
+_SCORED_HEADLINES = r"""
 WITH h AS (
   SELECT DISTINCT version, source, headline FROM news_headlines
-  WHERE headline IS NOT NULL AND NOT regexp_full_match(headline, '[\s\p{Z}\x0B]*')
+  WHERE headline IS NOT NULL AND NOT regexp_full_match(headline, '[\s\p{Z}\x0B]*') AND (NEWS_FILTER)
 ), tok AS (
   SELECT version, source, headline, unnest(toks) AS token, unnest(range(1, len(toks) + 1)) AS pos
   FROM (SELECT *, regexp_extract_all(lower(headline), '[\p{L}\p{N}'']+') AS toks FROM h)
@@ -85,6 +84,14 @@ SELECT h.version, h.source, h.headline, coalesce(x.x, 0) / sqrt(coalesce(x.x, 0)
 FROM h LEFT JOIN x USING (version, source, headline)
 """
 
+
+def scored_headlines(news_filter: str = "TRUE") -> str:
+    """One row per (version, source, headline) with a sentiment score, over filtered news rows."""
+    return _SCORED_HEADLINES.replace("NEWS_FILTER", news_filter)
+
+
+SCORED_HEADLINES = scored_headlines()
+
 STANDARD_SOURCE = r"lower(regexp_replace(source, '\s+', '_', 'g'))"
 
 # Statistics per (snapshot time, standardized source).

@@ -27,6 +27,7 @@ from marketlens.constants import (
     SENTIMENT_COLUMNS,
     SENTIMENT_STATS,
 )
+from marketlens.functions import sql_text as q
 from marketlens.functions.text import blank_text, standardize_source, tokens
 from marketlens.operators.joins import lookup_join
 
@@ -161,3 +162,47 @@ def sentiment_bands(pivoted: DataFrame, sources: Sequence[str] = FEATURE_SOURCES
         (F.col("r.mean") - F.col("r.std")).alias("lower"),
         (F.col("r.mean") + F.col("r.std")).alias("upper"),
     )
+
+
+# DuckDB statements of the sentiment results over views named like the tables.
+
+SCORE_HEADLINES_SQL = q.SCORED_HEADLINES
+
+SENTIMENT_HISTORY_SQL = q.SENTIMENT_HISTORY
+
+PIVOT_SENTIMENT_SQL = q.PIVOT_SENTIMENT
+
+LATEST_NEWS_SNAPSHOT_SQL = f"""
+SELECT summary, headline, version, source, {q.seconds_to_ts('version')} AS timestamp
+FROM news_headlines WHERE version = (SELECT max(version) FROM news_headlines)
+"""
+
+STAMP_NEWS_SQL = f"""
+SELECT summary, headline, version, source, {q.seconds_to_ts('version')} AS timestamp FROM news_headlines
+"""
+
+_NEWEST_SCORED = q.scored_headlines("version = (SELECT max(version) FROM news_headlines)")
+
+REFRESH_SENTIMENT_SQL = f"""
+SELECT {q.STANDARD_SOURCE} AS source, avg(score) AS avg_sentiment, stddev_samp(score) AS std_sentiment,
+       max(score) AS max_sentiment, min(score) AS min_sentiment
+FROM ({_NEWEST_SCORED}) GROUP BY ALL
+"""
+
+PIVOT_CURRENT_SENTIMENT_SQL = f"""
+SELECT {q.pivot_columns()} FROM ({REFRESH_SENTIMENT_SQL})
+"""
+
+SENTIMENT_BANDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT timestamp, '{s}' AS source, {s}_avg_sentiment AS mean, "
+    f"{s}_avg_sentiment - {s}_std_sentiment AS lower, {s}_avg_sentiment + {s}_std_sentiment AS upper "
+    f"FROM ({q.PIVOT_SENTIMENT})"
+    for s in FEATURE_SOURCES
+)
+
+NEWS_SOURCE_SPELLINGS_SQL = f"""
+SELECT source, {q.STANDARD_SOURCE} AS standardized,
+       {q.STANDARD_SOURCE} IN ('coindesk', 'cointelegraph', 'cryptocurrency_news') AS used,
+       count(*) AS rows, count(DISTINCT version) AS versions
+FROM news_headlines GROUP BY source
+"""

@@ -31,6 +31,7 @@ from marketlens.constants import (
     TICK_EVENT,
     TX_COUNT_COLUMNS,
 )
+from marketlens.functions import sql_text as q
 from marketlens.functions.parsing import epoch_second
 from marketlens.operators.asof import asof_backward
 from marketlens.operators.normalize import timed_ticks, transaction_seconds
@@ -193,3 +194,56 @@ def batch_features(
         pivot_sentiment(news, lexicon),
         bucket_seconds,
     )
+
+
+# DuckDB statements of the feature results over views named like the tables.
+
+def _trailing_avgs(partition: str = "product_id") -> str:
+    return ", ".join(
+        f"avg(price) OVER (PARTITION BY {partition} ORDER BY s RANGE BETWEEN {n} PRECEDING AND 1 PRECEDING) "
+        f"AS avg_price_last_{n}s"
+        for n in HORIZONS
+    )
+
+
+TRAILING_AVG_PRICE_SQL = f"""
+SELECT product_id, trade_id, timestamp, {_trailing_avgs()} FROM ({q.TIMED_TICKS})
+"""
+
+_TX_COUNTS_BY_SECOND = f"""
+SELECT secs.s,
+  {", ".join(f"CAST(coalesce(sum(per.n) FILTER (WHERE per.s >= secs.s - {n}), 0) AS BIGINT) AS transaction_count_last_{n}s" for n in HORIZONS)}
+FROM (SELECT DISTINCT s FROM ({q.TIMED_TICKS})) secs
+LEFT JOIN (SELECT s, count(*) AS n FROM ({q.TX_SECONDS}) GROUP BY s) per
+  ON per.s BETWEEN secs.s - {max(HORIZONS)} AND secs.s - 1
+GROUP BY secs.s
+"""
+
+TRAILING_TRANSACTION_COUNT_SQL = f"""
+SELECT k.product_id, k.trade_id, k.timestamp, {", ".join(TX_COUNT_COLUMNS)}
+FROM ({q.TIMED_TICKS}) k JOIN ({_TX_COUNTS_BY_SECOND}) c USING (s)
+"""
+
+_ASOF_BY_TICK = f"""
+SELECT k.product_id, k.trade_id, p.timestamp AS snapshot_time,
+  {", ".join(f"coalesce(p.{c}, 0.0) AS {c}" for c in SENTIMENT_COLUMNS)}
+FROM ({q.TIMED_TICKS}) k
+ASOF LEFT JOIN (SELECT *, epoch(timestamp) AS ps FROM ({q.PIVOT_SENTIMENT})) p ON k.s > p.ps
+"""
+
+ASOF_SENTIMENT_SQL = f"""
+SELECT k.product_id, k.trade_id, k.timestamp, a.snapshot_time, {", ".join(f"a.{c}" for c in SENTIMENT_COLUMNS)}
+FROM ({q.TIMED_TICKS}) k JOIN ({_ASOF_BY_TICK}) a USING (product_id, trade_id)
+"""
+
+BATCH_FEATURES_SQL = f"""
+SELECT k.product_id, k.trade_id, k.timestamp, 'ticker' AS event,
+  {", ".join(f"coalesce(k.{c}, 0.0) AS {c}" for c in FEATURE_QUOTES)},
+  {", ".join(f"coalesce(m.{c}, 0.0) AS {c}" for c in AVG_PRICE_COLUMNS)},
+  {", ".join(f"CAST(c.{col} AS DOUBLE) AS {col}" for col in TX_COUNT_COLUMNS)},
+  {", ".join(f"a.{c}" for c in SENTIMENT_COLUMNS)}
+FROM ({q.TIMED_TICKS}) k
+JOIN (SELECT product_id, trade_id, {_trailing_avgs()} FROM ({q.TIMED_TICKS})) m USING (product_id, trade_id)
+JOIN ({_TX_COUNTS_BY_SECOND}) c USING (s)
+JOIN ({_ASOF_BY_TICK}) a USING (product_id, trade_id)
+"""

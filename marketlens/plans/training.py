@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.constants import DEFAULT_BUCKET_SECONDS, FEATURE_COLUMNS
+from marketlens.functions import sql_text as q
 from marketlens.functions.parsing import epoch_second, iso_utc_timestamp, utc_date
 from marketlens.operators.series import next_in_series, running_sum, row_positions, time_bucket
+from marketlens.plans.features import BATCH_FEATURES_SQL
 
 ORDER = ("timestamp", "trade_id")
 TRAINING_COLUMNS = ("product_id", "trade_id", "timestamp", "event", *FEATURE_COLUMNS, "target")
@@ -106,3 +108,54 @@ def momentum_indicator(training: DataFrame, lo: str, hi: str, n: int = 10, bucke
     return means.where((F.col("timestamp") > lo_ts) & (F.col("timestamp") < hi_ts)).select(
         "product_id", "trade_id", "timestamp", (F.col("label_mean") * 2 - 1).alias("momentum")
     )
+
+
+# DuckDB statements of the labelled results over views named like the tables.
+
+_ORDER = "PARTITION BY product_id ORDER BY timestamp, trade_id"
+
+NEXT_TICK_LABEL_SQL = f"""
+SELECT product_id, trade_id, timestamp, price, target FROM (
+  SELECT product_id, trade_id, timestamp, coalesce(price, 0.0) AS price,
+         CASE WHEN lead(coalesce(price, 0.0)) OVER w > coalesce(price, 0.0) THEN 1 ELSE 0 END AS target,
+         lead(1) OVER w AS has_next
+  FROM ({q.TIMED_TICKS}) WINDOW w AS ({_ORDER})
+) WHERE has_next IS NOT NULL
+"""
+
+TRAINING_DATA_SQL = f"""
+SELECT {", ".join(TRAINING_COLUMNS)} FROM (
+  SELECT *, CAST(CASE WHEN lead(price) OVER w > price THEN 1 ELSE 0 END AS INTEGER) AS target,
+         lead(1) OVER w AS has_next
+  FROM ({BATCH_FEATURES_SQL}) WINDOW w AS ({_ORDER})
+) WHERE has_next IS NOT NULL
+"""
+
+SPLIT_LAST_DAY_SQL = f"""
+SELECT product_id, trade_id, timestamp,
+       CASE WHEN CAST(timestamp AS DATE) = max(CAST(timestamp AS DATE)) OVER () THEN 'test' ELSE 'train' END AS split
+FROM ({TRAINING_DATA_SQL})
+"""
+
+ROLLING_LABEL_MEAN_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER ({_ORDER}) AS rn FROM ({TRAINING_DATA_SQL}))
+SELECT product_id, trade_id, 10 AS n, timestamp, m AS label_mean FROM (
+  SELECT *, avg(target) OVER (PARTITION BY product_id ORDER BY rn ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS m FROM r
+) WHERE rn > 10
+UNION ALL
+SELECT product_id, trade_id, 1000 AS n, timestamp, m AS label_mean FROM (
+  SELECT *, avg(target) OVER (PARTITION BY product_id ORDER BY rn ROWS BETWEEN 999 PRECEDING AND CURRENT ROW) AS m FROM r
+) WHERE rn > 1000
+"""
+
+MOMENTUM_INDICATOR_SQL = f"""
+SELECT product_id, trade_id, timestamp, 2 * label_mean - 1 AS momentum
+FROM ({ROLLING_LABEL_MEAN_SQL})
+WHERE n = 10 AND timestamp > TIMESTAMP '2026-02-10 00:00:00' AND timestamp < TIMESTAMP '2026-02-12 00:00:00'
+"""
+
+TRAINING_TABLE_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, count({c}) AS non_nulls "
+    f"FROM ({TRAINING_DATA_SQL})"
+    for c in TRAINING_COLUMNS
+)
