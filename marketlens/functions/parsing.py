@@ -63,10 +63,10 @@ def epoch_text(seconds: Column | str) -> Column:
     s = _col(seconds).cast("long")
     day = F.floor(s / F.lit(86400))
     rest = s - day * F.lit(86400)
-    return F.format_string(
+    return F.when(s.isNotNull(), F.format_string(
         "%s %02d:%02d:%02d",
         F.date_from_unix_date(day.cast("int")).cast("string"),
         F.floor(rest / F.lit(3600)).cast("int"),
         F.floor(F.pmod(rest, F.lit(3600)) / F.lit(60)).cast("int"),
         F.pmod(rest, F.lit(60)).cast("int"),
-    )
+    ))

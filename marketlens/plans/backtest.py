@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.constants import DEFAULT_BUCKET_SECONDS
+from marketlens.functions import sql_text as q
 from marketlens.functions.parsing import epoch_second, utc_date
 from marketlens.operators.series import carry_forward, next_in_series, running_sum, time_bucket
 
@@ -141,3 +142,90 @@ def daily_summary(each_day: DataFrame) -> DataFrame:
         F.max_by("roi", last).alias("final_roi"),
         F.max_by("state", last).alias("final_state"),
     )
+
+
+# DuckDB statements of the backtest results over views named like the tables.
+
+_ROWS = f"SELECT *, {q.utc_date('timestamp')} AS date FROM (SELECT DISTINCT * FROM served_predictions)"
+_LATEST = f"SELECT * FROM ({_ROWS}) WHERE date = (SELECT max(date) FROM ({_ROWS}))"
+
+
+def _decided(rows: str) -> str:
+    """Rows with exact per (product, date) rank thresholds and the decision."""
+    return f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id, date ORDER BY probability) AS rn,
+         count(*) OVER (PARTITION BY product_id, date) AS cnt
+  FROM ({rows})
+), b AS (
+  SELECT product_id, date,
+         min(probability) FILTER (WHERE rn >= (cnt + 9) // 10) AS lower,
+         min(probability) FILTER (WHERE rn >= (9 * cnt + 9) // 10) AS upper
+  FROM r GROUP BY product_id, date
+)
+SELECT r.* EXCLUDE (rn, cnt), b.lower, b.upper,
+       CASE WHEN r.probability >= b.upper THEN 'BUY' WHEN r.probability <= b.lower THEN 'SELL' ELSE 'NOTHING' END
+         AS decision
+FROM r JOIN b USING (product_id, date)
+"""
+
+
+def _backtest(rows: str, series: str) -> str:
+    order = f"PARTITION BY {series} ORDER BY timestamp, trade_id"
+    return f"""
+SELECT *, exp(sum(CASE WHEN factor > 0 THEN ln(factor) ELSE 0 END)
+              OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) - 1 AS roi
+FROM (
+  SELECT *, CASE WHEN state = 'MONEY' THEN 1.0 ELSE potential_price_change END AS factor
+  FROM (
+    SELECT *, CASE WHEN last_action = 'BUY' THEN 'CRYPTO' ELSE 'MONEY' END AS state
+    FROM (
+      SELECT *,
+        CASE WHEN price <> 0 THEN lead(price) OVER ({order}) / price END AS potential_price_change,
+        last_value(CASE WHEN decision IN ('BUY', 'SELL') THEN decision END IGNORE NULLS)
+          OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_action
+      FROM ({_decided(rows)})
+    )
+  )
+)
+"""
+
+
+TRADE_DECISION_SQL = f"""
+SELECT product_id, trade_id, timestamp, probability, lower, upper, decision FROM ({_decided(_ROWS)})
+"""
+
+POSITION_STATE_SQL = f"""
+SELECT product_id, trade_id, timestamp, decision, last_action, state FROM ({_backtest(_LATEST, "product_id")})
+"""
+
+ROI_BACKTEST_SQL = f"""
+SELECT product_id, trade_id, timestamp, roi, decision, potential_price_change
+FROM ({_backtest(_LATEST, "product_id")})
+"""
+
+ROI_FULL_HISTORY_SQL = f"""
+SELECT product_id, trade_id, timestamp, decision, state, potential_price_change, roi
+FROM ({_backtest(_ROWS, "product_id")})
+"""
+
+ROI_BY_DAY_SQL = f"""
+SELECT product_id, date, count(*) AS rows, count(*) FILTER (WHERE decision = 'BUY') AS buys,
+       count(*) FILTER (WHERE decision = 'SELL') AS sells,
+       arg_max(roi, struct_pack(t := timestamp, i := trade_id)) AS final_roi,
+       arg_max(state, struct_pack(t := timestamp, i := trade_id)) AS final_state
+FROM ({_backtest(_ROWS, "product_id, date")})
+GROUP BY product_id, date
+"""
+
+FORWARD_PRICE_RATIO_SQL = """
+SELECT product_id, trade_id, timestamp, price,
+       CASE WHEN price <> 0 THEN lead(price) OVER (PARTITION BY product_id ORDER BY timestamp, trade_id) / price END
+         AS potential_price_change
+FROM (SELECT DISTINCT * FROM served_predictions)
+"""
+
+PROBABILITY_BOUNDS_SQL = f"""
+SELECT product_id, date, count(*) AS rows, min(lower) AS lower, min(upper) AS upper
+FROM ({_decided(_LATEST)}) GROUP BY product_id, date
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.constants import DEFAULT_BUCKET_SECONDS
+from marketlens.functions import sql_text as q
 from marketlens.functions.parsing import epoch_second, utc_date
 from marketlens.operators.series import next_in_series, running_sum, time_bucket
 
@@ -60,3 +61,27 @@ def grouped_auc(scored: DataFrame, keys, score: str, label: str) -> DataFrame:
 def auc_by_day(predictions: DataFrame) -> DataFrame:
     realized = realized_direction(predictions).withColumn("date", utc_date("timestamp"))
     return grouped_auc(realized, ["product_id", "date"], "probability", "realized")
+
+
+# DuckDB statement of the per-day AUC over views named like the tables.
+
+PREDICTION_AUC_BY_DAY_SQL = f"""
+WITH r AS (
+  SELECT product_id, probability, {q.utc_date('timestamp')} AS date,
+         CASE WHEN lead(price) OVER w > price THEN 1 ELSE 0 END AS realized, lead(1) OVER w AS has_next
+  FROM (SELECT DISTINCT * FROM served_predictions)
+  WINDOW w AS (PARTITION BY product_id ORDER BY timestamp, trade_id)
+), c AS (
+  SELECT product_id, date, probability,
+         count(*) FILTER (WHERE realized = 1) AS pos, count(*) FILTER (WHERE realized = 0) AS neg
+  FROM r WHERE has_next IS NOT NULL GROUP BY ALL
+), w AS (
+  SELECT *, coalesce(sum(neg) OVER (PARTITION BY product_id, date ORDER BY probability
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+  FROM c
+)
+SELECT product_id, date, CAST(sum(pos + neg) AS BIGINT) AS rows, CAST(sum(pos) AS BIGINT) AS positives,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc
+FROM w GROUP BY product_id, date
+"""

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions import sql_text as q
 from marketlens.functions.parsing import utc_date
 from marketlens.sources.sinks import upsert_by_key
 
@@ -54,3 +55,48 @@ def reconcile(served: DataFrame, history: DataFrame, kind: str) -> DataFrame:
         "history_rows",
         (F.col("history_rows") - F.lit(extent["n"]).cast("long")).alias("difference"),
     )
+
+
+# DuckDB statements of the serving results over views named like the tables.
+
+_FLAT_TRANSACTIONS = f"""
+SELECT op, strftime({q.seconds_to_ts('x.time')}, '%Y-%m-%d %H:%M:%S') AS time, x.hash AS hash,
+       x.relayed_by AS relayed_by, 'transaction' AS event, {q.seconds_to_ts('x.time')} AS timestamp
+FROM chain_transactions
+"""
+
+FLATTEN_TRANSACTIONS_SQL = _FLAT_TRANSACTIONS
+
+EXPORT_TRANSACTIONS_SQL = f"""
+SELECT DISTINCT * FROM ({_FLAT_TRANSACTIONS}) WHERE hash IS NOT NULL
+"""
+
+NORMALIZE_TICKS_SQL = q.TYPED_TICKS
+
+_SERVED_TICK_LIST = (
+    "type, product_id, price, open_24h, volume_24h, low_24h, high_24h, volume_30d, best_bid, "
+    "best_bid_size, best_ask, best_ask_size, side, trade_id, last_size, timestamp, event"
+)
+
+EXPORT_HISTORY_SQL = f"""
+SELECT DISTINCT {_SERVED_TICK_LIST} FROM ({q.TYPED_TICKS})
+"""
+
+
+def _reconcile_sql(kind: str, served: str, history: str) -> str:
+    return f"""
+SELECT '{kind}' AS kind, e.n AS served_rows, e.lo AS first_time, e.hi AS last_time,
+       (SELECT count(*) FROM ({history}) h WHERE h.timestamp BETWEEN e.lo AND e.hi) AS history_rows,
+       (SELECT count(*) FROM ({history}) h WHERE h.timestamp BETWEEN e.lo AND e.hi) - e.n AS difference
+FROM (SELECT count(*) AS n, min(timestamp) AS lo, max(timestamp) AS hi FROM ({served}) WHERE timestamp IS NOT NULL) e
+"""
+
+
+SERVING_RECONCILIATION_SQL = (
+    _reconcile_sql("ticks", EXPORT_HISTORY_SQL, q.TYPED_TICKS)
+    + "\nUNION ALL\n"
+    + _reconcile_sql(
+        "transactions", EXPORT_TRANSACTIONS_SQL,
+        f"SELECT {q.seconds_to_ts('x.time')} AS timestamp FROM chain_transactions",
+    )
+)

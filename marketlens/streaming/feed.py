@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from marketlens.constants import QUOTE_FIELDS, TICK_EVENT, TICK_TOPIC, TRANSACTION_EVENT, TRANSACTION_TOPIC
+from marketlens.functions import sql_text as q
 from marketlens.functions.parsing import epoch_text, iso_utc_timestamp, quote_double
 from marketlens.sources.schemas import TICK_SCHEMA, TRANSACTION_SCHEMA
 
@@ -90,3 +91,111 @@ def event_time(records: DataFrame) -> DataFrame:
         .when(F.col("topic") == TRANSACTION_TOPIC, tx_time)
         .alias("event_time"),
     )
+
+
+# DuckDB statements of the decoded feed over a view named like the table.
+
+_RECORDS = """
+SELECT DISTINCT topic, partition, "offset", timestamp, decode(value) AS text FROM feed_messages
+"""
+
+_OBJECT = "coalesce(try(json_type(text)) = 'OBJECT', false)"
+
+
+def _json_text(path: str) -> str:
+    return f"CASE WHEN {_OBJECT} THEN try(json_extract_string(text, '{path}')) END"
+
+
+def _json_long(path: str) -> str:
+    return f"CASE WHEN {_OBJECT} THEN TRY_CAST(try(json_extract(text, '{path}')) AS BIGINT) END"
+
+
+_TICK_FIELDS = ", ".join(
+    [
+        f"{_json_text('$.type')} AS type",
+        f"{_json_long('$.sequence')} AS sequence",
+        f"{_json_text('$.product_id')} AS product_id",
+        *[f"{q.quote_double(_json_text('$.' + c))} AS {c}" for c in QUOTE_FIELDS],
+        f"{_json_text('$.side')} AS side",
+        f"{_json_text('$.time')} AS time",
+        f"{_json_long('$.trade_id')} AS trade_id",
+        f"{q.iso_utc(_json_text('$.time'))} AS timestamp",
+        "'ticker' AS event",
+    ]
+)
+
+DECODE_FEED_TICKS_SQL = f"""
+SELECT partition, "offset", {_TICK_FIELDS}
+FROM ({_RECORDS}) WHERE topic = 'exchange-ticker'
+"""
+
+_TX_TIME = _json_long("$.x.time")
+
+DECODE_FEED_TRANSACTIONS_SQL = f"""
+SELECT partition, "offset", {_json_text('$.op')} AS op,
+       strftime({q.seconds_to_ts(_TX_TIME)}, '%Y-%m-%d %H:%M:%S') AS time,
+       {_json_text('$.x.hash')} AS hash, {_json_text('$.x.relayed_by')} AS relayed_by,
+       'transaction' AS event, {q.seconds_to_ts(_TX_TIME)} AS timestamp
+FROM ({_RECORDS}) WHERE topic = 'blockchain'
+"""
+
+FEED_MESSAGE_VALIDATION_SQL = f"""
+WITH d AS (
+  SELECT topic, timestamp, {_OBJECT} AS ok,
+         CASE WHEN topic = 'exchange-ticker' THEN {q.iso_utc(_json_text('$.time'))}
+              WHEN topic = 'blockchain' THEN {q.seconds_to_ts(_TX_TIME)} END AS event_time
+  FROM ({_RECORDS})
+), s AS (
+  SELECT topic, count(*) AS distinct_records, count(*) FILTER (WHERE NOT ok) AS malformed,
+         count(*) FILTER (WHERE ok AND event_time IS NULL) AS no_event_time,
+         count(*) FILTER (WHERE ok AND event_time IS NOT NULL
+                          AND epoch_us(timestamp) - epoch_us(event_time) > 60000000) AS late,
+         max((epoch_us(timestamp) - epoch_us(event_time)) / 1000000.0) FILTER (WHERE ok AND event_time IS NOT NULL)
+           AS max_delay_seconds
+  FROM d GROUP BY topic
+)
+SELECT t.topic, t.records, s.distinct_records, t.records - s.distinct_records AS replayed, s.malformed,
+       s.no_event_time, s.late, s.max_delay_seconds
+FROM (SELECT topic, count(*) AS records FROM feed_messages GROUP BY topic) t JOIN s USING (topic)
+"""
+
+LAND_FEED_BY_DATE_SQL = f"""
+SELECT topic, partition, "offset", timestamp, {q.utc_date('timestamp')} AS date, text AS value
+FROM ({_RECORDS}) WHERE {_OBJECT}
+"""
+
+STREAM_SERVED_TICKS_SQL = f"""
+SELECT DISTINCT product_id, trade_id, type, price, open_24h, volume_24h, low_24h, high_24h, volume_30d,
+       best_bid, best_bid_size, best_ask, best_ask_size, side, last_size, timestamp, event
+FROM ({DECODE_FEED_TICKS_SQL}) WHERE product_id IS NOT NULL AND trade_id IS NOT NULL
+"""
+
+_LIVE_TICKS = f"SELECT * FROM ({DECODE_FEED_TICKS_SQL}) WHERE timestamp IS NOT NULL"
+
+
+def _expanded(rows: str) -> str:
+    return f"""
+SELECT r.*, h.n AS horizon, {q.seconds_to_ts('w.w')} AS window_start
+FROM ({rows}) r, (VALUES (15), (30), (60)) h(n),
+     LATERAL (SELECT unnest(range({q.epoch_second('r.timestamp')} - h.n + 1, {q.epoch_second('r.timestamp')} + 1)) AS w) w
+"""
+
+
+SLIDING_AVG_PRICE_SQL = f"""
+SELECT product_id, CAST(horizon AS INTEGER) AS horizon, window_start,
+       window_start + to_seconds(horizon) AS window_end, count(*) AS ticks, avg(price) AS avg_price
+FROM ({_expanded(_LIVE_TICKS)}) GROUP BY product_id, horizon, window_start
+"""
+
+_LIVE_MERGED = f"""
+SELECT timestamp, 0 AS is_tx FROM ({_LIVE_TICKS})
+UNION ALL
+SELECT min(timestamp) AS timestamp, 1 AS is_tx FROM ({DECODE_FEED_TRANSACTIONS_SQL})
+WHERE timestamp IS NOT NULL AND hash IS NOT NULL GROUP BY hash
+"""
+
+SLIDING_TRANSACTION_COUNT_SQL = f"""
+SELECT CAST(horizon AS INTEGER) AS horizon, window_start, window_start + to_seconds(horizon) AS window_end,
+       CAST(sum(is_tx) AS BIGINT) AS transactions
+FROM ({_expanded(_LIVE_MERGED)}) GROUP BY horizon, window_start
+"""
