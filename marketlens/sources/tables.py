@@ -62,16 +62,23 @@ def lexicon(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LEXICON)
 
 
-def stream_path(path: str) -> str:
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream source accepts.
 
     Streaming file sources need a directory or a glob; a single file is
     turned into a one-file glob by bracketing its last character.
     """
     path = path.rstrip("/")
-    if path.endswith(".parquet") and "[" not in path:
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
+    if _is_directory(spark, path) or "[" in path:
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -79,4 +86,4 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(table_path(root, name)))
+    return reader.parquet(stream_path(spark, table_path(root, name)))
