@@ -33,7 +33,7 @@ def time_bucket(seconds: Column | str, width: int) -> Column:
 
 
 def trailing_sums(
-    points: DataFrame,
+    points: DataFrame | None,
     events: DataFrame,
     keys: Sequence[str],
     sec: str,
@@ -43,47 +43,53 @@ def trailing_sums(
 ) -> DataFrame:
     """Sum event values over the seconds ``[s - N, s - 1]`` before each point.
 
-    ``points`` holds distinct ``keys + [sec]`` rows; ``events`` holds
-    ``keys + [sec] + values`` pre-aggregated per second. The result has one
-    row per point with a column ``<value>_<N>`` per value and horizon: the
-    sum over the frame, NULL when no event falls in it. The point's own
+    ``events`` holds ``keys + [sec] + values`` pre-aggregated per second;
+    ``points`` holds distinct ``keys + [sec]`` rows, or is None when the
+    points are the event seconds themselves (then each event row serves as
+    its own point, with no second pass over the events). The result has
+    one row per point with a column ``<value>_<N>`` per value and horizon:
+    the sum over the frame, NULL when no event falls in it. The point's own
     second is excluded.
     """
     keys = list(keys)
     longest = max(horizons)
     width = max(bucket_seconds, longest)
-    value_types = {f.name: f.dataType for f in events.schema.fields if f.name in values}
-    copied = events.select(
-        *keys,
-        F.col(sec).cast("long").alias(sec),
-        *[F.col(v) for v in values],
-        F.explode(
-            F.sequence(
-                time_bucket(F.col(sec) + F.lit(1), width),
-                time_bucket(F.col(sec) + F.lit(longest), width),
-            )
-        ).alias("_bucket"),
-        F.lit(False).alias("_point"),
-    )
-    asked = points.select(
-        *keys,
-        F.col(sec).cast("long").alias(sec),
-        *[F.lit(None).cast(value_types[v]).alias(v) for v in values],
-        time_bucket(sec, width).alias("_bucket"),
-        F.lit(True).alias("_point"),
-    )
+    s = F.col(sec).cast("long")
+    if points is None:
+        # Each row goes to its home bucket (as a point and as an event) and to the later
+        # buckets whose points can still see it.
+        timeline = events.select(
+            *keys,
+            s.alias(sec),
+            *[F.col(v) for v in values],
+            F.explode(F.sequence(time_bucket(s, width), time_bucket(s + F.lit(longest), width))).alias("_bucket"),
+        ).withColumn("_point", F.col("_bucket") == time_bucket(sec, width))
+    else:
+        value_types = {f.name: f.dataType for f in events.schema.fields if f.name in values}
+        copied = events.select(
+            *keys,
+            s.alias(sec),
+            *[F.col(v) for v in values],
+            F.explode(
+                F.sequence(time_bucket(s + F.lit(1), width), time_bucket(s + F.lit(longest), width))
+            ).alias("_bucket"),
+            F.lit(False).alias("_point"),
+        )
+        asked = points.select(
+            *keys,
+            s.alias(sec),
+            *[F.lit(None).cast(value_types[v]).alias(v) for v in values],
+            time_bucket(s, width).alias("_bucket"),
+            F.lit(True).alias("_point"),
+        )
+        timeline = copied.unionByName(asked)
     w = Window.partitionBy(*keys, "_bucket").orderBy(sec)
     sums = [
         F.sum(v).over(w.rangeBetween(-n, -1)).alias(f"{v}_{n}")
         for v in values
         for n in horizons
     ]
-    return (
-        copied.unionByName(asked)
-        .select(*keys, sec, "_point", *sums)
-        .where(F.col("_point"))
-        .drop("_point")
-    )
+    return timeline.select(*keys, sec, "_point", *sums).where(F.col("_point")).drop("_point")
 
 
 def next_in_series(

@@ -59,9 +59,8 @@ def price_means_by_second(
         F.sum("price").alias("price_sum"),
         F.count("price").cast("double").alias("price_n"),
     )
-    points = per_second.select("product_id", "sec")
     sums = trailing_sums(
-        points, per_second, ["product_id"], "sec", ["price_sum", "price_n"], horizons, bucket_seconds
+        None, per_second, ["product_id"], "sec", ["price_sum", "price_n"], horizons, bucket_seconds
     )
     return sums.select(
         "product_id",
