@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.quantiles import interpolated_quantiles
+
 
 def _unpivot_structs(one_row: DataFrame, structs) -> DataFrame:
     return one_row.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
@@ -35,32 +37,29 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles per column.
 
     NULL and NaN values are skipped. Quartiles interpolate linearly between
-    order statistics at position ``p * (count - 1)``.
+    order statistics at position ``p * (count - 1)`` and are exact; they are
+    found with the distributed order statistics of ``operators.quantiles``.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.when(~F.isnan(F.col(c)), F.col(c))
-        aggs += [
-            F.count(v).alias(f"_n{i}"),
-            F.avg(v).alias(f"_mean{i}"),
-            F.stddev_samp(v).alias(f"_std{i}"),
-            F.min(v).alias(f"_min{i}"),
-            F.percentile(v, [0.25, 0.5, 0.75]).alias(f"_q{i}"),
-            F.max(v).alias(f"_max{i}"),
-        ]
-    one = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"_n{i}").alias("count"),
-            F.col(f"_mean{i}").alias("mean"),
-            F.col(f"_std{i}").alias("std"),
-            F.col(f"_min{i}").alias("min"),
-            F.col(f"_q{i}")[0].alias("q25"),
-            F.col(f"_q{i}")[1].alias("q50"),
-            F.col(f"_q{i}")[2].alias("q75"),
-            F.col(f"_max{i}").alias("max"),
+    long = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])
+        ).alias("r")
+    ).select("r.column_name", "r.v").where(F.col("v").isNotNull() & ~F.isnan("v"))
+    stats = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    )
+    quartiles = interpolated_quantiles(long, ["column_name"], "v", [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return (
+        names.join(stats, on="column_name", how="left")
+        .join(quartiles, on="column_name", how="left")
+        .select(
+            "column_name",
+            F.coalesce("count", F.lit(0)).cast("long").alias("count"),
+            "mean", "std", "min", "q25", "q50", "q75", "max",
         )
-        for i, c in enumerate(columns)
-    ]
-    return _unpivot_structs(one, structs)
+    )

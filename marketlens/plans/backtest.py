@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from marketlens.constants import DEFAULT_BUCKET_SECONDS
 from marketlens.functions import sql_text as q
 from marketlens.functions.parsing import epoch_second, utc_date
+from marketlens.operators.quantiles import discrete_percentiles
 from marketlens.operators.series import carry_forward, next_in_series, running_sum, time_bucket
 
 ORDER = ("timestamp", "trade_id")
@@ -43,16 +44,14 @@ def latest_day(df: DataFrame) -> DataFrame:
     return dated.join(F.broadcast(last), on="date", how="left_semi")
 
 
-def discrete_percentile(col: str, p: float) -> Column:
-    """Smallest value with at least ``p`` of the group's rows at or below it."""
-    return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {col})")
-
-
 def probability_thresholds(rows: DataFrame, keys: Sequence[str], lo: float = 0.1, hi: float = 0.9) -> DataFrame:
-    """Exact discrete percentile thresholds of ``probability`` per group."""
-    return rows.groupBy(*keys).agg(
-        discrete_percentile("probability", lo).alias("lower"),
-        discrete_percentile("probability", hi).alias("upper"),
+    """Exact discrete percentile thresholds of ``probability`` per group.
+
+    The smallest probability with at least ``lo`` (``hi``) of the group's
+    rows at or below it, found with distributed order statistics.
+    """
+    return discrete_percentiles(
+        rows.select(*keys, "probability"), keys, "probability", [lo, hi], ["lower", "upper"]
     )
 
 
