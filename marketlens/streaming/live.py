@@ -53,8 +53,14 @@ class LiveStores:
         return f"{self.base}/predictions"
 
 
+# Live stores are partitioned by UTC date and hour, so a micro-batch rewrites only the hours it touches.
+PARTITIONS = ["date", "hour"]
+
+
 def dated(df: DataFrame, ts_col: str = "timestamp") -> DataFrame:
-    return df.withColumn("date", utc_date(ts_col))
+    """Add the ``date`` and ``hour`` partition columns of a live store."""
+    hour = F.pmod(F.floor(F.unix_seconds(F.col(ts_col)) / F.lit(3600)), F.lit(24)).cast("int")
+    return df.withColumn("date", utc_date(ts_col)).withColumn("hour", hour)
 
 
 def live_tick_rows(batch: DataFrame) -> DataFrame:
@@ -86,8 +92,8 @@ def land_batch(batch: DataFrame, stores: LiveStores) -> tuple[int, int] | None:
     """Upsert a micro-batch's ticks and transactions; return its event-second range."""
     ticks = live_tick_rows(batch).select(*SERVED_TICK_COLUMNS)
     txs = live_transaction_rows(batch).select("hash", "timestamp")
-    upsert_by_key(dated(ticks), stores.ticks, TICK_KEY, ["date"])
-    upsert_by_key(dated(txs), stores.transactions, ["hash"], ["date"])
+    upsert_by_key(dated(ticks), stores.ticks, TICK_KEY, PARTITIONS)
+    upsert_by_key(dated(txs), stores.transactions, ["hash"], PARTITIONS)
     span = (
         ticks.select(epoch_second("timestamp").alias("s"))
         .unionByName(txs.select(epoch_second("timestamp").alias("s")))
@@ -136,9 +142,9 @@ def feature_batches(spark: SparkSession, stores: LiveStores, sentiment_loader, s
             if features is None:
                 return
             features = features.select(*FEATURE_TABLE_COLUMNS).persist()
-            upsert_by_key(dated(features), stores.features, TICK_KEY, ["date"])
+            upsert_by_key(dated(features), stores.features, TICK_KEY, PARTITIONS)
             if scorer is not None:
-                upsert_by_key(dated(scorer(features)), stores.predictions, TICK_KEY, ["date"])
+                upsert_by_key(dated(scorer(features)), stores.predictions, TICK_KEY, PARTITIONS)
             features.unpersist()
         finally:
             batch.unpersist()
@@ -156,7 +162,7 @@ def keyed_tick_batches(path: str, columns, extra=None):
         ticks = live_tick_rows(batch).withColumn("event", F.lit(TICK_EVENT))
         if extra is not None:
             ticks = extra(ticks)
-        upsert_by_key(dated(ticks.select(*columns)), path, TICK_KEY, ["date"])
+        upsert_by_key(dated(ticks.select(*columns)), path, TICK_KEY, PARTITIONS)
 
     return process
 
@@ -165,6 +171,6 @@ def keyed_rows_batches(path: str, keys, ts_col: str):
     """A ``foreachBatch`` function upserting each batch's rows by ``keys``, dated by ``ts_col``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(dated(batch, ts_col), path, keys, ["date"])
+        upsert_by_key(dated(batch, ts_col), path, keys, PARTITIONS)
 
     return process
