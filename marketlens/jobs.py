@@ -370,7 +370,41 @@ def training_table(spark: SparkSession, root: str, store: str | None = None) ->
     """Build the labelled training rows, store them as a catalog table and read them back."""
     store = store or storage.new_run_folder(spark, "training")
     rows = training.training_rows(batch_features(spark, root))
-    return training.write_training_table(spark, rows, f"{store}/warehouse")
+    stored = training.write_training_table(spark, rows, f"{store}/warehouse")
+    _STORED_TRAINING[_input_fingerprint(spark, root)] = stored.inputFiles()
+    return stored
+
+
+# Stored training tables of this process, by the fingerprint of the inputs they were built from.
+_STORED_TRAINING: dict[tuple, list[str]] = {}
+
+
+def _input_fingerprint(spark: SparkSession, root: str) -> tuple:
+    """Path, size and modification time of every file of the training inputs."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in (tables.TICKS, tables.TRANSACTIONS, tables.NEWS, tables.LEXICON):
+        path = jvm.org.apache.hadoop.fs.Path(tables.table_path(root, name))
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            parts.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(parts))
+
+
+def stored_training_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The labelled training rows, reusing a table already stored from the same input files."""
+    files = _STORED_TRAINING.get(_input_fingerprint(spark, root))
+    if files:
+        try:
+            reused = spark.read.parquet(*files).select(*training.TRAINING_COLUMNS)
+            reused.limit(1).collect()
+            return reused
+        except Exception:
+            pass
+    return training_table(spark, root)
 
 
 def training_data(spark: SparkSession, root: str) -> DataFrame:
@@ -390,23 +424,23 @@ def training_table_check(spark: SparkSession, root: str) -> DataFrame:
 
 def split_last_day(spark: SparkSession, root: str) -> DataFrame:
     """Each training row tagged train (earlier days) or test (the latest day)."""
-    return training.split_dates(training_table(spark, root)).select(
+    return training.split_dates(stored_training_rows(spark, root)).select(
         "product_id", "trade_id", "timestamp", "split"
     )
 
 
 def rolling_label_mean(spark: SparkSession, root: str) -> DataFrame:
     """Share of up-moves over the last 10 and 1000 ticks of each product."""
-    return training.rolling_label_mean(training_table(spark, root))
+    return training.rolling_label_mean(stored_training_rows(spark, root))
 
 
 def momentum_indicator(spark: SparkSession, root: str) -> DataFrame:
     """2 x (10-tick up share) - 1 per tick, computed on whole series, then cut to a time range."""
-    return training.momentum_indicator(training_table(spark, root), MOMENTUM_FROM, MOMENTUM_TO)
+    return training.momentum_indicator(stored_training_rows(spark, root), MOMENTUM_FROM, MOMENTUM_TO)
 
 
-def _split(spark: SparkSession, root: str, store: str | None = None) -> models.Split:
-    return models.split_last_day(training_table(spark, root, store))
+def _split(spark: SparkSession, root: str) -> models.Split:
+    return models.split_last_day(stored_training_rows(spark, root))
 
 
 def _metrics_row(spark: SparkSession, values: dict, schema: str) -> DataFrame:
@@ -416,7 +450,7 @@ def _metrics_row(spark: SparkSession, values: dict, schema: str) -> DataFrame:
 def model_training(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Fit the logistic model on earlier days, score the latest day, save the model."""
     store = store or storage.new_run_folder(spark, "model")
-    split = _split(spark, root, store)
+    split = _split(spark, root)
     train_rows, test_rows = split.train.count(), split.test.count()
     train_auc = test_auc = None
     if train_rows:
@@ -459,7 +493,7 @@ def fit_svc(spark: SparkSession, root: str) -> DataFrame:
 def predict_batch(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Score every training row with the saved logistic model."""
     store = store or storage.new_run_folder(spark, "model")
-    split = _split(spark, root, store)
+    split = _split(spark, root)
     models.fit(models.logistic(), split.train).write().overwrite().save(f"{store}/model")
     saved = PipelineModel.load(f"{store}/model")
     return models.probability_scores(saved, split.train.unionByName(split.test))
@@ -468,7 +502,7 @@ def predict_batch(spark: SparkSession, root: str, store: str | None = None) -> D
 def model_roundtrip(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Save the fitted model, load it back and score the test rows with both."""
     store = store or storage.new_run_folder(spark, "model")
-    split = _split(spark, root, store)
+    split = _split(spark, root)
     fitted = models.fit(models.logistic(), split.train)
     fitted.write().overwrite().save(f"{store}/model")
     loaded = PipelineModel.load(f"{store}/model")
