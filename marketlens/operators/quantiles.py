@@ -1,12 +1,12 @@
 """Exact order statistics and quantiles without gathering a group in one task.
 
 Values are first reduced to counts per distinct value (partial
-aggregation before the shuffle). Cumulative counts along the value order
-come from a running sum split into value buckets (an order-preserving
-bucketing of doubles by binary exponent), and a wanted rank is looked up
-only inside the one bucket whose count range contains it. No task ever
-holds more than one value bucket of one group, so a hot group is spread
-over many tasks, and the answer is exact.
+aggregation before the shuffle) and tagged with an order-preserving value
+bucket (binary exponent in 1/64 steps). Small per-bucket totals locate
+the bucket that holds each wanted rank; only those buckets are ordered,
+each in its own window partition. No task ever holds more than one value
+bucket of one group, so a hot group is spread over many tasks, and the
+answer is exact.
 """
 
 from __future__ import annotations
@@ -14,10 +14,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.series import running_sum
 
 # Sub-buckets per power of two in the value bucketing.
 _STEPS_PER_OCTAVE = 64
@@ -36,42 +35,45 @@ def value_bucket(v: Column) -> Column:
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Distinct values per group with their counts, cumulative counts and buckets.
-
-    Adds ``n`` (rows with this value), ``cum`` (rows with a value up to and
-    including this one) and ``_vb`` (value bucket).
-    """
-    keys = list(keys)
-    counts = (
+    """Distinct values per group with their counts ``n`` and value bucket ``_vb``."""
+    return (
         df.groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("_vb", value_bucket(F.col(value)))
     )
-    return running_sum(counts, keys, [value], "_vb", "n", "cum")
+
+
+def group_sizes(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return counted.groupBy(*keys).agg(F.sum("n").alias("_count"))
 
 
 def order_statistics(counted: DataFrame, keys: Sequence[str], value: str, ranks: DataFrame) -> DataFrame:
     """The value at each wanted 0-based ``rank`` of its group.
 
     ``counted`` comes from ``value_counts``; ``ranks`` holds ``keys + [rank]``.
-    Returns ``keys + [rank, value]``.
+    Bucket totals (one row per group and value bucket) locate the bucket
+    holding each rank; only those buckets are ordered, each in its own
+    window partition. Returns ``keys + [rank, value]``.
     """
     keys = list(keys)
-    ranges = counted.groupBy(*keys, "_vb").agg(
-        F.min(F.col("cum") - F.col("n")).alias("_lo"), F.max("cum").alias("_hi")
+    totals = counted.groupBy(*keys, "_vb").agg(F.sum("n").alias("_total"))
+    before = Window.partitionBy(*keys).orderBy("_vb").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = totals.select(
+        *keys, "_vb", "_total", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_lo")
     )
     located = ranks.join(ranges, on=keys, how="inner").where(
-        (F.col("rank") >= F.col("_lo")) & (F.col("rank") < F.col("_hi"))
-    ).select(*keys, "_vb", "rank")
-    return counted.join(located, on=[*keys, "_vb"], how="inner").where(
+        (F.col("rank") >= F.col("_lo")) & (F.col("rank") < F.col("_lo") + F.col("_total"))
+    ).select(*keys, "_vb", "_lo", "rank")
+    wanted_buckets = located.select(*keys, "_vb", "_lo").distinct()
+    within = Window.partitionBy(*keys, "_vb").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = counted.join(wanted_buckets, on=[*keys, "_vb"], how="inner").select(
+        *keys, "_vb", value, "n", (F.col("_lo") + F.sum("n").over(within)).alias("cum")
+    )
+    return cumulative.join(located.drop("_lo"), on=[*keys, "_vb"], how="inner").where(
         (F.col("rank") >= F.col("cum") - F.col("n")) & (F.col("rank") < F.col("cum"))
     ).select(*keys, "rank", value)
 
 
-def _group_sizes(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return counted.groupBy(*keys).agg(F.sum("n").alias("_count"))
-
-
 def _ceil_times(p: float, n: Column) -> Column:
     """ceil(p * n) in exact integer arithmetic (p read as a decimal fraction)."""
     frac = Fraction(str(p)).limit_denominator(10**9)
@@ -88,7 +90,7 @@ def discrete_percentiles(
     """
     keys = list(keys)
     counted = value_counts(df, keys, value)
-    sizes = _group_sizes(counted, keys)
+    sizes = group_sizes(counted, keys)
     wanted = sizes.select(
         *keys,
         F.explode(
@@ -116,7 +118,7 @@ def interpolated_quantiles(
     """Per group, quantiles interpolated linearly between order statistics at ``p * (count - 1)``."""
     keys = list(keys)
     counted = value_counts(df, keys, value)
-    sizes = _group_sizes(counted, keys)
+    sizes = group_sizes(counted, keys)
     positions = sizes.select(
         *keys,
         F.explode(
