@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import sql_text as q
 from marketlens.functions.parsing import utc_date
+from marketlens.operators.timeline import time_range
 from marketlens.sources.sinks import upsert_by_key
 
 TICK_KEY = ("product_id", "trade_id")
@@ -45,7 +46,7 @@ def reconcile(served: DataFrame, history: DataFrame, kind: str) -> DataFrame:
     if lo is None:
         inside = history.where(F.lit(False))
     else:
-        inside = history.where(F.col("timestamp").between(F.lit(lo), F.lit(hi)))
+        inside = history.where(time_range("timestamp", lo, hi, inclusive=True))
     counted = inside.agg(F.count(F.lit(1)).alias("history_rows"))
     return counted.select(
         F.lit(kind).alias("kind"),

@@ -16,6 +16,7 @@ from marketlens.constants import DEFAULT_BUCKET_SECONDS, FEATURE_COLUMNS
 from marketlens.functions import sql_text as q
 from marketlens.functions.parsing import epoch_second, iso_utc_timestamp, utc_date
 from marketlens.operators.series import next_in_series, running_sum, row_positions, time_bucket
+from marketlens.operators.timeline import time_range
 from marketlens.plans.features import BATCH_FEATURES_SQL
 
 ORDER = ("timestamp", "trade_id")
@@ -59,6 +60,13 @@ def write_training_table(
     return spark.read.table(table)
 
 
+def read_training_table(spark: SparkSession, name: str = DEFAULT_TRAINING_TABLE) -> DataFrame:
+    """Read a stored training table by catalog name, or by path when ``name`` contains a '/'."""
+    if "/" in name:
+        return spark.read.parquet(name)
+    return spark.read.table(name)
+
+
 def split_dates(training: DataFrame) -> DataFrame:
     """Tag each row ``train`` (earlier days) or ``test`` (the latest UTC date)."""
     dated = training.withColumn("_date", utc_date("timestamp"))
@@ -105,7 +113,7 @@ def momentum_indicator(training: DataFrame, lo: str, hi: str, n: int = 10, bucke
     means = rolling_label_mean(training, windows=(n,), bucket_seconds=bucket_seconds)
     lo_ts = iso_utc_timestamp(F.lit(lo))
     hi_ts = iso_utc_timestamp(F.lit(hi))
-    return means.where((F.col("timestamp") > lo_ts) & (F.col("timestamp") < hi_ts)).select(
+    return means.where(time_range("timestamp", lo_ts, hi_ts, inclusive=False)).select(
         "product_id", "trade_id", "timestamp", (F.col("label_mean") * 2 - 1).alias("momentum")
     )
 

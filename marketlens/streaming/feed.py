@@ -164,6 +164,11 @@ SELECT topic, partition, "offset", timestamp, {q.utc_date('timestamp')} AS date,
 FROM ({_RECORDS}) WHERE {_OBJECT}
 """
 
+FEED_QUARANTINE_SQL = f"""
+SELECT topic, partition, "offset", timestamp, {q.utc_date('timestamp')} AS date, text AS value
+FROM ({_RECORDS}) WHERE NOT {_OBJECT}
+"""
+
 STREAM_SERVED_TICKS_SQL = f"""
 SELECT DISTINCT product_id, trade_id, type, price, open_24h, volume_24h, low_24h, high_24h, volume_30d,
        best_bid, best_bid_size, best_ask, best_ask_size, side, last_size, timestamp, event
