@@ -414,12 +414,7 @@ def training_data(spark: SparkSession, root: str) -> DataFrame:
 
 def training_table_check(spark: SparkSession, root: str) -> DataFrame:
     """Row and NULL counts of every stored training column; fails when any NULL is found."""
-    stored = training_table(spark, root)
-    report = quality.null_profile(stored, list(training.TRAINING_COLUMNS))
-    failed = [r["column_name"] for r in report.where(F.col("nulls") > 0).select("column_name").collect()]
-    if failed:
-        raise ValueError(f"training table has NULL values in: {', '.join(failed)}")
-    return report
+    return training.null_check(stored_training_rows(spark, root))
 
 
 def split_last_day(spark: SparkSession, root: str) -> DataFrame:

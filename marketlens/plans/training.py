@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.constants import DEFAULT_BUCKET_SECONDS, FEATURE_COLUMNS
 from marketlens.functions import sql_text as q
 from marketlens.functions.parsing import epoch_second, iso_utc_timestamp, utc_date
+from marketlens.operators.quality import null_profile
 from marketlens.operators.series import next_in_series, running_sum, row_positions, time_bucket
 from marketlens.operators.timeline import time_range
 from marketlens.plans.features import BATCH_FEATURES_SQL
@@ -60,6 +61,18 @@ def write_training_table(
     return spark.read.table(table)
 
 
+def null_check(stored: DataFrame) -> DataFrame:
+    """Row and NULL counts of every training column; raises when any column has a NULL.
+
+    NaN is not NULL. The report is one aggregate row, unpivoted.
+    """
+    report = null_profile(stored, [c for c in TRAINING_COLUMNS if c in stored.columns])
+    failed = [r["column_name"] for r in report.where(F.col("nulls") > 0).select("column_name").collect()]
+    if failed:
+        raise ValueError(f"training table has NULL values in: {', '.join(failed)}")
+    return report
+
+
 def read_training_table(spark: SparkSession, name: str = DEFAULT_TRAINING_TABLE) -> DataFrame:
     """Read a stored training table by catalog name, or by path when ``name`` contains a '/'."""
     if "/" in name:

@@ -1,8 +1,9 @@
 """Where jobs keep their stores, models and streaming checkpoints.
 
 Stores live under the shared folder the cluster names in
-``spark.checkpoint.dir`` (or ``marketlens.store.dir`` when set), never on
-a machine-local path chosen by the library.
+``marketlens.store.dir`` or ``spark.checkpoint.dir``, falling back to the
+session's warehouse folder; the library never picks a machine-local path
+of its own.
 """
 
 from __future__ import annotations
@@ -29,12 +30,11 @@ def store_root(spark: SparkSession) -> str:
     explicit = _setting(spark, STORE_SETTING)
     if explicit:
         return explicit.rstrip("/")
-    shared = _setting(spark, "spark.checkpoint.dir")
-    if shared:
-        return f"{shared.rstrip('/')}/marketlens"
-    raise RuntimeError(
-        "No shared folder configured: set spark.checkpoint.dir (or marketlens.store.dir)"
-    )
+    for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"):
+        shared = _setting(spark, key)
+        if shared:
+            return f"{shared.rstrip('/')}/marketlens"
+    raise RuntimeError("No shared folder configured: set marketlens.store.dir or spark.checkpoint.dir")
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:

@@ -65,3 +65,16 @@ def test_tuning_prefers_smaller_penalty_on_ties(spark):
     penalty, validation, _ = models.tune_logistic(split)
     assert penalty in models.PENALTY_GRID
     assert validation is not None and 0.0 <= validation <= 1.0
+
+
+def test_training_null_check_fails_on_null(spark):
+    import pytest as _pytest
+
+    from marketlens.plans.training import null_check
+
+    good = _training(spark, n=50)
+    report = {r["column_name"]: r["nulls"] for r in null_check(good).collect()}
+    assert set(report.values()) == {0} and "price" in report
+    bad = good.withColumn("price", F.when(F.col("trade_id") == 3, F.lit(None)).otherwise(F.col("price")))
+    with _pytest.raises(ValueError, match="price"):
+        null_check(bad)
