@@ -34,7 +34,7 @@ from marketlens.constants import (
 from marketlens.functions import sql_text as q
 from marketlens.functions.parsing import epoch_second
 from marketlens.operators.asof import asof_backward
-from marketlens.operators.normalize import timed_ticks, transaction_seconds
+from marketlens.operators.normalize import normalize_ticks, timed_ticks, transaction_seconds
 from marketlens.operators.sentiment import pivot_sentiment
 from marketlens.operators.series import trailing_sums
 
@@ -46,6 +46,18 @@ def tick_seconds(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("sec", epoch_second("timestamp"))
 
 
+def keyed_ticks(typed: DataFrame) -> DataFrame:
+    """Distinct typed ticks with an event time and ``sec``, hash-partitioned by (product_id, sec).
+
+    The tick table is shuffled once: deduplicating on (product_id, sec,
+    trade_id) - the same as on (product_id, trade_id), since rows sharing a
+    trade are copies - the per-second summary and the join back of
+    per-second features all reuse this partitioning.
+    """
+    timed = typed.where(F.col("timestamp").isNotNull()).withColumn("sec", epoch_second("timestamp"))
+    return timed.repartition("product_id", "sec").dropDuplicates(["product_id", "sec", "trade_id"])
+
+
 def price_means_by_second(
     ticks: DataFrame,
     horizons=HORIZONS,
@@ -118,7 +130,7 @@ def sentiment_by_second(seconds: DataFrame, pivoted: DataFrame) -> DataFrame:
 
 def trailing_avg_price(ticks_raw: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per tick: mean price of the same market over the previous 15, 30 and 60 whole seconds."""
-    ticks = tick_seconds(timed_ticks(ticks_raw))
+    ticks = keyed_ticks(normalize_ticks(ticks_raw))
     means = price_means_by_second(ticks, bucket_seconds=bucket_seconds)
     return ticks.select("product_id", "trade_id", "timestamp", "sec").join(
         means, on=["product_id", "sec"], how="left"
@@ -153,14 +165,14 @@ def features_from_typed(
     pivoted: DataFrame,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """The 28 features for typed, distinct, timed ticks.
+    """The 28 features for typed ticks (repeats and ticks without an event time are dropped).
 
     ``ticks`` carries the normalized tick columns; ``tx_seconds`` one row
     per distinct transaction with its epoch second ``sec``; ``pivoted`` is
     the pivoted sentiment history. Second-level features are joined to the
     (market, second) summary first, so the tick rows are joined once.
     """
-    ticks = tick_seconds(ticks)
+    ticks = keyed_ticks(ticks)
     means = price_means_by_second(ticks, bucket_seconds=bucket_seconds)
     seconds = means.select("sec").distinct()
     counts = transaction_counts_by_second(seconds, tx_seconds, bucket_seconds=bucket_seconds)
@@ -188,7 +200,7 @@ def batch_features(
 ) -> DataFrame:
     """One row of 28 zero-filled features per distinct historical tick with an event time."""
     return features_from_typed(
-        timed_ticks(ticks_raw),
+        normalize_ticks(ticks_raw),
         transaction_seconds(transactions_raw),
         pivot_sentiment(news, lexicon),
         bucket_seconds,
