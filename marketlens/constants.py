@@ -43,5 +43,6 @@ SENTIMENT_ALPHA = 15.0
 NEGATION_SCALAR = -0.74
 
 # Width of the time buckets that ordered series work is split into, in seconds.
-# Per-bucket partitions keep a hot market from landing in one task.
-DEFAULT_BUCKET_SECONDS = 600
+# A window partition then holds at most one minute of one market, however hot
+# the market; the per-bucket summaries hold one row per market and minute.
+DEFAULT_BUCKET_SECONDS = 60
