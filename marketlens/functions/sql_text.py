@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that state the typing rules of the landed tables.
 
-The reference queries kept beside the jobs are written in DuckDB SQL over
+The DuckDB statements kept beside the jobs are written over
 views named like the tables; these fragments spell out the shared typing
 (quote text to double, ISO time to instant, distinct ticks) once.
 """
