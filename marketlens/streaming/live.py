@@ -75,7 +75,7 @@ def live_transaction_rows(batch: DataFrame) -> DataFrame:
     return decode_transactions(batch).where(F.col("timestamp").isNotNull() & F.col("hash").isNotNull())
 
 
-def _slice(spark: SparkSession, path: str, lo_sec: int, hi_sec: int) -> DataFrame | None:
+def storestore_slice(spark: SparkSession, path: str, lo_sec: int, hi_sec: int) -> DataFrame | None:
     """Rows of a dated store with event second in [lo_sec, hi_sec] (date partitions pruned)."""
     stored = read_parquet_table(spark, path) if path_exists(spark, path) else None
     if stored is None:
@@ -111,10 +111,10 @@ def affected_features(
     """Features of the stored ticks that events in ``span`` can change (None without ticks)."""
     longest = max(HORIZONS)
     lo, hi = span[0], span[1] + longest
-    ticks = _slice(spark, stores.ticks, lo - longest, hi)
+    ticks = store_slice(spark, stores.ticks, lo - longest, hi)
     if ticks is None:
         return None
-    txs = _slice(spark, stores.transactions, lo - longest, hi)
+    txs = store_slice(spark, stores.transactions, lo - longest, hi)
     tx_seconds = (
         txs.select("hash", epoch_second("timestamp").alias("sec"))
         if txs is not None
