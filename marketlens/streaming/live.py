@@ -75,7 +75,7 @@ def live_transaction_rows(batch: DataFrame) -> DataFrame:
     return decode_transactions(batch).where(F.col("timestamp").isNotNull() & F.col("hash").isNotNull())
 
 
-def storestore_slice(spark: SparkSession, path: str, lo_sec: int, hi_sec: int) -> DataFrame | None:
+def store_slice(spark: SparkSession, path: str, lo_sec: int, hi_sec: int) -> DataFrame | None:
     """Rows of a dated store with event second in [lo_sec, hi_sec] (date partitions pruned)."""
     stored = read_parquet_table(spark, path) if path_exists(spark, path) else None
     if stored is None:
