@@ -16,7 +16,6 @@ from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -78,7 +77,7 @@ def upsert_by_key(
     same_partition = reduce(
         lambda a, b: a & b, [existing[c].eqNullSafe(touched[c]) for c in partition_cols]
     )
-    kept = existing.join(F.broadcast(touched), on=same_partition, how="left_semi").join(
+    kept = existing.join(touched, on=same_partition, how="left_semi").join(
         incoming.select(*keys), on=keys, how="left_anti"
     )
     staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
