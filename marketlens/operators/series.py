@@ -214,3 +214,56 @@ def row_positions(
     return running_sum(
         df.withColumn("_one", F.lit(1).cast("long")), keys, order, bucket, "_one", out
     ).drop("_one")
+
+
+def next_and_carry(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: str,
+    values: Sequence[str],
+    carry: str,
+    carry_out: str,
+    prefix: str = "next_",
+) -> DataFrame:
+    """``next_in_series`` and ``carry_forward`` (current row included) in one pass.
+
+    Both use the same window partitioning and one per-bucket summary, so
+    the rows are windowed and joined to the summary once.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys, bucket).orderBy(*order)
+    present = F.col(carry).isNotNull()
+    marked = df.select(
+        "*",
+        *[F.lead(v).over(w).alias(f"_lead_{v}") for v in values],
+        F.lead(F.lit(True)).over(w).isNull().alias("_tail"),
+        F.last(carry, ignorenulls=True).over(w.rowsBetween(_UNBOUNDED, 0)).alias("_within"),
+    )
+    over_buckets = Window.partitionBy(*keys).orderBy(bucket)
+    summary = (
+        df.groupBy(*keys, bucket)
+        .agg(
+            F.min_by(F.struct(*values), F.struct(*order)).alias("_head"),
+            F.max_by(F.col(carry), F.when(present, F.struct(*order))).alias("_bucket_last"),
+        )
+        .select(
+            *keys,
+            bucket,
+            F.lead("_head").over(over_buckets).alias("_next_head"),
+            F.last("_bucket_last", ignorenulls=True)
+            .over(over_buckets.rowsBetween(_UNBOUNDED, -1))
+            .alias("_carry_in"),
+        )
+    )
+    joined = marked.join(summary, on=[*keys, bucket], how="left")
+    tail = F.col("_tail")
+    return joined.select(
+        *df.columns,
+        *[
+            F.when(tail, F.col("_next_head")[v]).otherwise(F.col(f"_lead_{v}")).alias(f"{prefix}{v}")
+            for v in values
+        ],
+        F.when(tail, F.col("_next_head").isNotNull()).otherwise(F.lit(True)).alias("has_next"),
+        F.coalesce("_within", "_carry_in").alias(carry_out),
+    )

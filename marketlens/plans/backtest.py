@@ -23,7 +23,7 @@ from marketlens.constants import DEFAULT_BUCKET_SECONDS
 from marketlens.functions import sql_text as q
 from marketlens.functions.parsing import epoch_second, utc_date
 from marketlens.operators.quantiles import discrete_percentiles
-from marketlens.operators.series import carry_forward, next_in_series, running_sum, time_bucket
+from marketlens.operators.series import next_and_carry, running_sum, time_bucket
 
 ORDER = ("timestamp", "trade_id")
 
@@ -92,13 +92,14 @@ def run_backtest(
     """
     keys = list(series_keys)
     order = list(ORDER)
-    base = decided.withColumn("_bucket", time_bucket(epoch_second("timestamp"), bucket_seconds))
-    base = next_in_series(base, keys, order, "_bucket", ["price"], prefix="_next_")
+    base = decided.withColumn("_bucket", time_bucket(epoch_second("timestamp"), bucket_seconds)).withColumn(
+        "_action", F.when(F.col("decision").isin("BUY", "SELL"), F.col("decision"))
+    )
+    base = next_and_carry(base, keys, order, "_bucket", ["price"], "_action", "last_action", prefix="_next_")
     base = base.withColumn(
         "potential_price_change",
         F.when(F.col("price") != 0, F.try_divide(F.col("_next_price"), F.col("price"))),
-    ).withColumn("_action", F.when(F.col("decision").isin("BUY", "SELL"), F.col("decision")))
-    base = carry_forward(base, keys, order, "_bucket", "_action", "last_action")
+    )
     state = F.when(F.col("last_action") == "BUY", F.lit("CRYPTO")).otherwise(F.lit("MONEY"))
     factor = F.when(state == "MONEY", F.lit(1.0)).otherwise(F.col("potential_price_change"))
     base = base.withColumn("state", state).withColumn("factor", factor).withColumn(

@@ -46,3 +46,16 @@ def test_bucketed_equals_global(spark, width):
         x, y = a[key], b[key]
         assert (x["nv"], x["hn"], x["la"]) == (y["nv"], y["hn"], y["la"]), key
         assert abs(x["rs"] - y["rs"]) < 1e-9, key
+
+
+@pytest.mark.parametrize("width", [1, 250])
+def test_fused_next_and_carry_equals_separate(spark, width):
+    from marketlens.operators.series import next_and_carry
+
+    df = _data(spark).withColumn("b", time_bucket("t", width))
+    fused = next_and_carry(df, ["k"], ORDER, "b", ["v"], "a", "la", prefix="n_")
+    separate = carry_forward(next_in_series(df, ["k"], ORDER, "b", ["v"], prefix="n_"), ["k"], ORDER, "b", "a", "la")
+    cols = ["k", "i", "n_v", "has_next", "la"]
+    assert sorted(map(tuple, fused.select(*cols).collect()), key=str) == sorted(
+        map(tuple, separate.select(*cols).collect()), key=str
+    )
