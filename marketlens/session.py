@@ -27,6 +27,7 @@ def local_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.driver.memory", "8g")
         .config("spark.checkpoint.dir", checkpoint_dir)
+        .config("spark.sql.warehouse.dir", f"{checkpoint_dir.rstrip('/')}/warehouse")
     )
     spark = builder.getOrCreate()
     if not spark.conf.get("spark.checkpoint.dir", None):
