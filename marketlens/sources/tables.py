@@ -87,3 +87,21 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(spark, table_path(root, name)))
+
+
+def kafka_feed(spark: SparkSession, bootstrap_servers: str, topics=("exchange-ticker", "blockchain"),
+               starting_offsets: str = "earliest") -> DataFrame:
+    """Subscribe to the live topics; records have the same columns as the landed feed table.
+
+    Lost offsets (retention) do not fail the query. Needs the Spark Kafka
+    connector on the classpath.
+    """
+    return (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", ",".join(topics))
+        .option("startingOffsets", starting_offsets)
+        .option("failOnDataLoss", "false")
+        .load()
+        .select("topic", "partition", "offset", "timestamp", "timestampType", "key", "value")
+    )
