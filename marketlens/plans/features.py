@@ -47,15 +47,14 @@ def tick_seconds(ticks: DataFrame) -> DataFrame:
 
 
 def keyed_ticks(typed: DataFrame) -> DataFrame:
-    """Distinct typed ticks with an event time and ``sec``, hash-partitioned by (product_id, sec).
+    """Distinct typed ticks with an event time and their epoch second ``sec``.
 
-    The tick table is shuffled once: deduplicating on (product_id, sec,
-    trade_id) - the same as on (product_id, trade_id), since rows sharing a
-    trade are copies - the per-second summary and the join back of
-    per-second features all reuse this partitioning.
+    Copies of a trade are dropped with a partially aggregated dedupe
+    (map-side combine before the shuffle), so even a trade repeated a huge
+    number of times never sends its copies to one task.
     """
     timed = typed.where(F.col("timestamp").isNotNull()).withColumn("sec", epoch_second("timestamp"))
-    return timed.repartition("product_id", "sec").dropDuplicates(["product_id", "sec", "trade_id"])
+    return timed.dropDuplicates(["product_id", "trade_id"])
 
 
 def price_means_by_second(
