@@ -36,7 +36,11 @@ def main(argv=None) -> None:
     parser.add_argument("output")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"marketlens-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"marketlens-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = known[args.job](spark, args.data_folder)
     result.write.mode("overwrite").format(args.format).save(args.output)
 
