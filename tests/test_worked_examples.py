@@ -121,3 +121,34 @@ def test_zero_price_gives_null_ratio_and_is_skipped(spark):
     assert got[1]["potential_price_change"] is None  # this price 0
     assert all(math.isfinite(r["roi"]) for r in got)
     assert got[1]["roi"] == 0.0
+
+
+def test_constant_probability_buys_every_row_and_ends_in_crypto(spark):
+    rows = [("C-USD", i, i * 5, p, 0.7) for i, p in enumerate([10.0, 11.0, 12.1, 6.05])]
+    got = sorted(backtest.roi_each_day(predictions(spark, rows)).collect(), key=lambda r: r["trade_id"])
+    assert {r["decision"] for r in got} == {"BUY"}
+    assert {r["state"] for r in got} == {"CRYPTO"}
+    assert [round(r["roi"], 12) for r in got] == [0.1, 0.21, -0.395, -0.395]
+    summary = backtest.daily_summary(backtest.roi_each_day(predictions(spark, rows))).first()
+    assert (summary["buys"], summary["sells"], summary["final_state"]) == (4, 0, "CRYPTO")
+    assert abs(summary["final_roi"] + 0.395) < 1e-12
+
+
+def test_single_day_of_history_trains_nothing(spark):
+    import os
+    import tempfile
+
+    from marketlens import jobs
+    from tests.conftest import data_root
+
+    source = data_root("sf0.01")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = spark.read.parquet(os.path.join(source, "ticker_messages.parquet"))
+    raw.where(F.col("time").startswith("2026-02-03")).write.parquet(os.path.join(root, "ticker_messages.parquet"))
+    for name in ("chain_transactions", "news_headlines", "sentiment_lexicon"):
+        os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    metrics = jobs.model_training(spark, root).first()
+    assert metrics["train_rows"] == 0 and metrics["test_rows"] > 0
+    assert metrics["train_auc"] is None and metrics["test_auc"] is None
+    splits = {r["split"] for r in jobs.split_last_day(spark, root).collect()}
+    assert splits == {"test"}
