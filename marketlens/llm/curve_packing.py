@@ -197,7 +197,11 @@ def pack_documents(df: DataFrame, tokenizer: str, document: str = "doc_id", text
     )
 
 
+def default_tokenizer() -> str:
+    """The lower-case word vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in sequences of 4096 tokens of the lower-case word vocabulary in ``TOKENIZER_DIR``."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(corpus_table(spark, folder, "documents"), tokenizer)
+    """All documents in sequences of 4096 tokens."""
+    return pack_documents(corpus_table(spark, folder, "documents"), default_tokenizer())
