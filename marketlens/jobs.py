@@ -242,7 +242,7 @@ def predictions_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def probability_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 10th and 90th probability percentiles per product on the latest day."""
-    rows = bt.latest_day(_predictions(spark, root))
+    rows = bt.distinct_predictions(bt.latest_day(tables.predictions(spark, root)))
     bounds = bt.approximate_bounds(rows, ["product_id", "date"])
     return bounds.select("product_id", "date", "rows", "lower", "upper")
 

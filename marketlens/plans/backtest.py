@@ -28,6 +28,9 @@ from marketlens.operators.series import next_and_carry, running_sum, time_bucket
 ORDER = ("timestamp", "trade_id")
 
 
+SECONDS_PER_DAY = 86_400
+
+
 def distinct_predictions(predictions: DataFrame) -> DataFrame:
     """One served row per (product_id, trade_id); rows sharing the key are copies."""
     return predictions.dropDuplicates(["product_id", "trade_id"])
@@ -39,9 +42,12 @@ def with_date(df: DataFrame) -> DataFrame:
 
 def latest_day(df: DataFrame) -> DataFrame:
     """Rows of the greatest UTC date present (all products)."""
-    dated = with_date(df)
-    last = dated.agg(F.max("date").alias("date"))
-    return dated.join(F.broadcast(last), on="date", how="left_semi")
+    last = df.agg(F.max(F.unix_seconds("timestamp"))).first()[0]
+    if last is None:
+        return with_date(df).where(F.lit(False))
+    # A plain comparison with the start of the day, so that the scan skips earlier data.
+    start = F.timestamp_seconds(F.lit(last // SECONDS_PER_DAY * SECONDS_PER_DAY))
+    return with_date(df.where(F.col("timestamp") >= start))
 
 
 def probability_thresholds(rows: DataFrame, keys: Sequence[str], lo: float = 0.1, hi: float = 0.9) -> DataFrame:
@@ -55,7 +61,7 @@ def probability_thresholds(rows: DataFrame, keys: Sequence[str], lo: float = 0.1
     )
 
 
-def approximate_bounds(rows: DataFrame, keys: Sequence[str], lo: float = 0.1, hi: float = 0.9, accuracy: int = 10000) -> DataFrame:
+def approximate_bounds(rows: DataFrame, keys: Sequence[str], lo: float = 0.1, hi: float = 0.9, accuracy: int = 100_000) -> DataFrame:
     """Approximate percentile thresholds with a bounded-memory sketch per group."""
     q = F.percentile_approx("probability", [lo, hi], accuracy)
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), q.alias("_q")).select(
@@ -113,7 +119,7 @@ def run_backtest(
 
 def roi_latest_day(predictions: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Backtest of the latest day, each product on its own."""
-    rows = latest_day(distinct_predictions(predictions))
+    rows = distinct_predictions(latest_day(predictions))
     decided = trade_decisions(rows, ["product_id", "date"])
     return run_backtest(decided, ["product_id"], bucket_seconds)
 

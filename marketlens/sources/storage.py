@@ -1,9 +1,9 @@
 """Where jobs keep their stores, models and streaming checkpoints.
 
 Stores live under the shared folder the cluster names in
-``marketlens.store.dir`` or ``spark.checkpoint.dir``, falling back to the
-session's warehouse folder; the library never picks a machine-local path
-of its own.
+``marketlens.store.dir`` or ``spark.checkpoint.dir``. Only a local session
+may fall back to its warehouse folder, which on a cluster can lie on one
+machine's own disk.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ def store_root(spark: SparkSession) -> str:
     explicit = _setting(spark, STORE_SETTING)
     if explicit:
         return explicit.rstrip("/")
-    for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"):
+    local = spark.sparkContext.master.startswith("local[") or spark.sparkContext.master == "local"
+    for key in ("spark.checkpoint.dir", *(["spark.sql.warehouse.dir"] if local else [])):
         shared = _setting(spark, key)
         if shared:
             return f"{shared.rstrip('/')}/marketlens"

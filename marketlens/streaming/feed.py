@@ -1,16 +1,15 @@
 """Decoding of raw feed records (one JSON message per record).
 
 A record is identified by (topic, partition, offset); replayed records are
-exact copies and are dropped with a watermark on the record time, which
-keeps the deduplication state bounded. A value that is not a JSON object
-decodes to NULL fields.
+exact copies and are dropped by that key, however late they arrive. A value
+that is not a JSON object decodes to NULL fields.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import ArrayType, MapType, StringType
 
 from marketlens.constants import QUOTE_FIELDS, TICK_EVENT, TICK_TOPIC, TRANSACTION_EVENT, TRANSACTION_TOPIC
 from marketlens.functions import sql_text as q
@@ -19,9 +18,6 @@ from marketlens.sources.schemas import TICK_SCHEMA, TRANSACTION_SCHEMA
 
 RECORD_KEY = ("topic", "partition", "offset")
 
-# How far behind the newest record time a replayed copy may arrive and still be recognised.
-REPLAY_DELAY = "10 minutes"
-
 DECODED_TICK_COLUMNS = (
     "partition", "offset", "type", "sequence", "product_id", *QUOTE_FIELDS, "side", "time",
     "trade_id", "timestamp", "event",
@@ -34,13 +30,20 @@ def value_text() -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.coalesce(F.from_json(text, MapType(StringType(), StringType())).isNotNull(), F.lit(False))
+    """True when the text is valid UTF-8 and holds one JSON object and nothing after it."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(MapType(StringType(), StringType())))
+    single = (F.size(values) == 1) & F.get(values, F.lit(0)).isNotNull()
+    return F.coalesce(F.is_valid_utf8(text) & single, F.lit(False))
+
 
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Drop replayed records (same topic, partition and offset).
 
-def distinct_records(records: DataFrame, delay: str = REPLAY_DELAY) -> DataFrame:
-    """Drop replayed records (same topic, partition and offset)."""
-    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(list(RECORD_KEY))
+    No watermark: topic partitions are read at different paces, so a record
+    far behind the newest one is still new. On a stream the keys seen stay in
+    the state store.
+    """
+    return records.dropDuplicates(list(RECORD_KEY))
 
 
 def decode_ticks(records: DataFrame) -> DataFrame:

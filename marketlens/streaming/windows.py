@@ -3,8 +3,8 @@
 A row at instant ``t`` belongs to the windows ``[w, w + N)`` with ``w``
 a whole second in ``(t - N, t]``. Rows are expanded into those windows
 explicitly so that all horizons share one aggregation (and one state
-store). The window start carries its own watermark, so state for windows
-older than the allowed lateness is evicted.
+store). Windows are never closed: a late row counts in its windows whenever
+it arrives.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from marketlens.constants import HORIZONS
 
-# Allowed event-time lateness of live records before their windows are closed.
-LATENESS = "6 hours"
-
 
 def expand_windows(df: DataFrame, ts_col: str = "timestamp", horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Add ``horizon`` and ``window_start``: one row per window containing the row's instant."""

@@ -76,3 +76,13 @@ def test_histogram_fills_empty_buckets_with_null(spark):
     out = time_histogram(df, "timestamp", 3600, [F.count(F.lit(1)).alias("n"), F.max("v").alias("m")])
     got = sorted((r["bucket_start"], r["n"], r["m"]) for r in out.collect())
     assert [g[1:] for g in got] == [(1, 1.0), (None, None), (None, None), (1, 3.0)]
+
+
+def test_reload_drops_sources_that_the_version_no_longer_has(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "reloaded-snapshots")
+    schema = "summary string, headline string, version bigint, source string"
+    first = [("s", "a1", 1, "A"), ("s", "b1", 1, "B"), ("s", "b2", 2, "B")]
+    snapshots.append_snapshots(spark.createDataFrame(first, schema), path)
+    snapshots.append_snapshots(spark.createDataFrame([("s", "a9", 1, "A")], schema), path)
+    stored = {tuple(r)[1:] for r in snapshots.read_snapshots(spark, path).collect()}
+    assert stored == {("a9", 1, "A"), ("b2", 2, "B")}
