@@ -32,7 +32,7 @@ PART, LOCAL = 4_000_000, 4
 #: So many of the most common shingles are put last.
 MOST_COMMON = 200_000
 #: Where more groups than this share a shingle, they are first compared with one of them.
-CROWD = 32
+CROWD = 4
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -66,8 +66,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray,
         yield first, hashes[new], np.searchsorted(rows[new], np.arange(len(before)))
 
 
-def _common_shingles(documents: DataFrame, text: str, width: int) -> np.ndarray:
-    """The most common shingles of all documents, sorted; at most MOST_COMMON."""
+def _common_shingles(documents: DataFrame, text: str, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most common shingles of all documents, sorted, and their ranks from rare to common; at most MOST_COMMON."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
@@ -87,7 +87,9 @@ def _common_shingles(documents: DataFrame, text: str, width: int) -> np.ndarray:
 
     found = documents.select(text).mapInArrow(counted, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     rows = found.orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).select("shingle").toPandas()
-    return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
+    shingles = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], (len(shingles) - order).astype(np.uint64)
 
 
 def _as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -101,7 +103,8 @@ def _set_ids(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, mix(sums[offsets[1:]] - sums[offsets[:-1]] + sizes), 0).view(np.int64)
 
 
-def _prefixes(documents: DataFrame, document: str, text: str, width: int, percent: int, common: np.ndarray) -> DataFrame:
+def _prefixes(documents: DataFrame, document: str, text: str, width: int, percent: int,
+              common: np.ndarray, ranks: np.ndarray) -> DataFrame:
     """Per document: set id, set size, and the first shingles in the common order."""
     top = np.uint64(1 << 63)
 
@@ -112,7 +115,7 @@ def _prefixes(documents: DataFrame, document: str, text: str, width: int, percen
                 ranked = hashes >> np.uint64(1)
                 if len(common):
                     at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-                    ranked = np.where(common[at] == hashes, ranked | top, ranked)
+                    ranked = np.where(common[at] == hashes, ranks[at] | top, ranked)
                 rows = np.repeat(np.arange(len(sizes)), sizes)
                 ranked = ranked[np.lexsort((ranked, rows))]
                 kept = np.where(sizes > 0, sizes - -(-sizes * percent // 100) + 1, 0)
@@ -142,6 +145,16 @@ def similar(shared: Column, size_a: Column, size_b: Column, percent: int) -> Col
     return 100 * shared >= percent * (size_a + size_b - shared)
 
 
+def _reachable(a: str, b: str, percent: int) -> Column:
+    """Whether sets whose first shared shingle stands at these places can be similar.
+
+    Neither set shares what stands before it. Similar sets pass at their
+    first shared shingle, so none is lost.
+    """
+    left, right = F.col(f"{a}.size"), F.col(f"{b}.size")
+    return similar(F.least(left - F.col(f"{a}.place"), right - F.col(f"{b}.place")), left, right, percent)
+
+
 def near_copies(documents: DataFrame, document: str = "doc_id", text: str = "text", width: int = 5,
                 percent: int = 80) -> DataFrame:
     """Per document its shingle count ``n_shingles`` and ``component_id``, the smallest id reachable by links.
@@ -151,8 +164,7 @@ def near_copies(documents: DataFrame, document: str = "doc_id", text: str = "tex
     own with that id. A null id is reached by no other and gets the smallest
     id of its component.
     """
-    common = _common_shingles(documents, text, width)
-    sets = stored(_prefixes(documents, document, text, width, percent, common), "shingle-prefixes")
+    sets = stored(_prefixes(documents, document, text, width, percent, *_common_shingles(documents, text, width)), "shingle-prefixes")
 
     # Groups: sets with one prefix and size. The smallest set leads its group.
     member = sets.where("size > 0").select("set_id", "size", F.xxhash64("prefix", "size").alias("group_id"), "prefix")
@@ -162,37 +174,44 @@ def near_copies(documents: DataFrame, document: str = "doc_id", text: str = "tex
     several = member.join(groups.where("leader != last").select("group_id", "leader"), "group_id").select(
         "group_id", "set_id", "leader").distinct()
 
-    posted = groups.select(F.explode("prefix").alias("shingle"), "group_id", "size")
-    crowds = stored(posted.groupBy("shingle").agg(F.count("*").alias("n"), F.min("group_id").alias("first_group"))
-                    .where(F.col("n") > CROWD).select("shingle", "first_group"), "shingle-crowds")
+    posted = groups.select(F.posexplode("prefix").alias("place", "shingle"), "group_id", "size")
+    crowds = stored(posted.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.struct("group_id", "place", "size")).alias("first"))
+                    .where(F.col("n") > CROWD).select("shingle", "first"), "shingle-crowds")
     quiet = posted.join(crowds, "shingle", "left_anti")
-    crowded = posted.join(crowds, "shingle")
-    same_size = (100 * F.col("a.size") >= percent * F.col("b.size")) & (100 * F.col("b.size") >= percent * F.col("a.size"))
+    crowded = stored(posted.join(crowds, "shingle"), "crowded-shingles")
     pairs = quiet.alias("a").join(quiet.alias("b"), "shingle").where(
-        (F.col("a.group_id") < F.col("b.group_id")) & same_size).select(
+        (F.col("a.group_id") < F.col("b.group_id")) & _reachable("a", "b", percent)).select(
         F.col("a.group_id").alias("a"), F.col("b.group_id").alias("b"))
-    starred = crowded.where("group_id != first_group").select(F.col("first_group").alias("a"), F.col("group_id").alias("b"))
+    starred = crowded.alias("b").where((F.col("group_id") != F.col("first.group_id")) & _reachable("first", "b", percent)).select(
+        F.col("first.group_id").alias("a"), F.col("group_id").alias("b"))
     pairs = stored(_promising(pairs.union(starred).distinct(), groups, percent), "shingle-pairs")
 
     # Every set that any comparison below can need, read once more in full.
     by_group = groups.select("group_id", "leader")
     met = pairs.select(F.explode(F.array("a", "b")).alias("group_id")).union(crowded.select("group_id")).distinct()
-    asked = member.join(met, "group_id", "left_semi").select("set_id").union(several.select("set_id")).distinct()
-    one_each = sets.join(asked, "set_id", "left_semi").groupBy("set_id").agg(F.min("document").alias(document))
-    texts = documents.join(one_each.select(document).distinct(), document, "left_semi")
-    whole = stored(_whole_sets(texts, text, width).join(asked, "set_id", "left_semi").dropDuplicates(["set_id"]), "shingle-sets")
+    # Lists of ids are stored first, so that short ones are seen to be short and no text or set is shuffled for them.
+    asked = stored(member.join(met, "group_id", "left_semi").select("set_id").union(several.select("set_id")).distinct(), "asked-sets")
+    holders = stored(sets.join(asked, "set_id", "left_semi").groupBy("set_id").agg(F.min("document").alias("document"))
+                     .select("document").distinct(), "set-holders")
+    repeated = stored(sets.groupBy("document").count().where("count > 1").select("document"), "repeated-ids")
+    held = documents.join(holders, documents[document].eqNullSafe(holders["document"]), "left_semi")
+    again = documents[document].eqNullSafe(repeated["document"])
+    once, more = (_whole_sets(held.join(repeated, again, how), text, width).join(asked, "set_id", "left_semi")
+                  for how in ("left_anti", "left_semi"))
+    # A set is read from one id, so only rows that repeat an id can bring it twice.
+    whole = stored(once.union(more.dropDuplicates(["set_id"])), "shingle-sets")
 
     def linked(candidates: DataFrame) -> DataFrame:
         """The pairs of sets that are similar indeed."""
         left = whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("in_a"))
-        right = whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("in_b"))
+        right = whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("in_b")).join(candidates.select("b"), "b", "left_semi")
         shared = F.size(F.array_intersect("in_a", "in_b"))
         return candidates.join(left, "a").join(right, "b").where(
             similar(shared, F.size("in_a"), F.size("in_b"), percent)).select("a", "b")
 
     leaders = pairs.join(by_group.toDF("a", "set_a"), "a").join(by_group.toDF("b", "set_b"), "b").select("set_a", "set_b")
     compared = leaders.union(several.where("set_id != leader").select("leader", "set_id")).toDF("a", "b")
-    links = stored(linked(compared), "shingle-links")
+    links = stored(linked(stored(compared, "compared-sets")), "shingle-links")
     found = connected_components(links)
 
     # What is still apart though it shares a shingle: expand groups to members and compare those.
@@ -200,19 +219,23 @@ def near_copies(documents: DataFrame, document: str = "doc_id", text: str = "tex
         found.toDF("set_id", "component"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     apart = (F.col("a.component") != F.col("b.component")) & (F.col("a.set_id") < F.col("b.set_id"))
     named = [F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")]
-    many = placed.join(several.select("group_id").distinct(), "group_id", "left_semi")
+    several_sets = several.select("group_id").distinct()
+    many = placed.join(several_sets, "group_id", "left_semi")
     within = many.alias("a").join(many.alias("b"), "group_id").where(apart).select(*named)
-    wide = pairs.join(several.select(F.col("group_id").alias("a")).distinct().withColumn("many_a", F.lit(True)), "a", "left").join(
-        several.select(F.col("group_id").alias("b")).distinct().withColumn("many_b", F.lit(True)), "b", "left"
-    ).where("many_a or many_b").select(F.col("a").alias("group_a"), F.col("b").alias("group_b"))
-    between = wide.join(placed.alias("a"), F.col("group_a") == F.col("a.group_id")).join(
-        placed.alias("b"), F.col("group_b") == F.col("b.group_id")).where(
-        F.col("a.component") != F.col("b.component")).select(*named)
-    present = stored(crowded.select("shingle", "group_id").join(placed, "group_id"), "shingle-crowd-members")
+    wide = pairs.join(several_sets.toDF("a"), "a", "left_semi").union(pairs.join(several_sets.toDF("b"), "b", "left_semi").select("a", "b"))
+    present = stored(crowded.select("shingle", "group_id", "place", "size").join(
+        placed.select("group_id", "component").distinct(), "group_id"), "shingle-crowd-members")
     mixed = present.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     present = present.join(mixed.select("shingle"), "shingle", "left_semi")
-    across = present.alias("a").join(present.alias("b"), "shingle").where(apart & same_size).select(*named)
-    rest = stored(linked(within.union(between).union(across).distinct()), "shingle-links")
+    across = present.alias("a").join(present.alias("b"), "shingle").where(
+        (F.col("a.component") != F.col("b.component")) & (F.col("a.group_id") < F.col("b.group_id")) & _reachable("a", "b", percent)
+    ).select(F.col("a.group_id").alias("a"), F.col("b.group_id").alias("b")).distinct()
+    between = wide.union(_promising(across, groups, percent)).distinct().toDF("group_a", "group_b").join(
+        placed.alias("a"), F.col("group_a") == F.col("a.group_id")).join(
+        placed.alias("b"), F.col("group_b") == F.col("b.group_id")).where(
+        F.col("a.component") != F.col("b.component")).select(*named)
+    apart_still = stored(within.union(between).distinct(), "shingle-pairs")
+    rest = stored(linked(apart_still), "shingle-links")
     if not rest.isEmpty():
         found = connected_components(links.union(rest))
 
