@@ -115,6 +115,17 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert {row["doc_id"]: row["text"] for row in out} == {1: f"{line}.\nshort", 2: "Other", 3: "", 4: None, 5: "short"}
 
 
+def _kept_lines(spark, lines):
+    """Which of the lines, each a document of its own, are left."""
+    out = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), SCHEMA)).collect()
+    return {row["doc_id"] for row in out if row["text"]}
+
+
+def test_lines_that_differ_in_one_long_word_both_stay(spark):
+    line = "the new bridge over the river was built by {} in a year"
+    assert _kept_lines(spark, [line.format("hieronymusson"), line.format("featherstonehaugh")]) == {0, 1}
+
+
 def test_edited_benchmark_items_are_found(spark):
     item = "Which of the seven northern rivers carries the most water to the sea in early spring, and why is that so?"
     edited = item.upper().replace("SEVEN", "SEVN").replace(", AND", "\n- and")
