@@ -126,6 +126,15 @@ def test_lines_that_differ_in_one_long_word_both_stay(spark):
     assert _kept_lines(spark, [line.format("hieronymusson"), line.format("featherstonehaugh")]) == {0, 1}
 
 
+def test_long_lines_with_a_word_added_are_repeats(spark):
+    draw = random.Random(7)
+    lines = []
+    for n in (100, 200, 300, 1000) * 5:
+        words = ["".join(draw.choices("abcdefgh", k=draw.randint(2, 9))) for _ in range(n)]
+        lines += [" ".join(words), " ".join([*words[: n // 2], "added", *words[n // 2 :]])]
+    assert _kept_lines(spark, lines) == set(range(0, len(lines), 2))
+
+
 def test_edited_benchmark_items_are_found(spark):
     item = "Which of the seven northern rivers carries the most water to the sea in early spring, and why is that so?"
     edited = item.upper().replace("SEVEN", "SEVN").replace(", AND", "\n- and")
