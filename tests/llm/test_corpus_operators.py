@@ -135,6 +135,20 @@ def test_long_lines_with_a_word_added_are_repeats(spark):
     assert _kept_lines(spark, lines) == set(range(0, len(lines), 2))
 
 
+def test_lines_with_letters_changed_are_found_as_by_comparing_all(spark):
+    draw = random.Random(11)
+    lines = []
+    for i in range(200):
+        line = " ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 9))) for _ in range(draw.randint(5, 30)))
+        changed = list(line)
+        for _ in range(1 if i % 2 else max(len(line) // 20, 1)):
+            changed[draw.randrange(len(line))] = "x"  # deliberately corrupted for the test
+        lines += [line, "".join(changed)]
+    kept = _kept_lines(spark, lines)
+    assert kept >= set(range(0, len(lines), 2))
+    assert len(kept) <= 204  # at most 2 % of the repeats are missed
+
+
 def test_edited_benchmark_items_are_found(spark):
     item = "Which of the seven northern rivers carries the most water to the sea in early spring, and why is that so?"
     edited = item.upper().replace("SEVEN", "SEVN").replace(", AND", "\n- and")
