@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from marketlens.llm import (
     curve_packing, decontamination, fuzzy_lines, html_text, jaccard_join, license_scan, line_quality, repeated_bytes,
     secret_scan, toxicity,
@@ -112,7 +113,7 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     line = "The quick brown foxes jumped over several lazy dogs near water yesterday"
     rows = [(1, f"{line}.\nshort"), (2, f"Other\n{line.upper()}"), (3, line.replace("foxes", "boxes")), (4, None), (5, "short")]
     out = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert {row["doc_id"]: row["text"] for row in out} == {1: f"{line}.\nshort", 2: "Other", 3: "", 4: None, 5: "short"}
+    assert {row["doc_id"]: row["text"] for row in out} == {1: f"{line}.\nshort", 2: "Other", 3: "", 4: None, 5: ""}
 
 
 def _kept_lines(spark, lines):
@@ -149,6 +150,13 @@ def test_lines_with_letters_changed_are_found_as_by_comparing_all(spark):
     assert len(kept) <= 204  # at most 2 % of the repeats are missed
 
 
+def test_a_copy_of_short_and_blank_lines_is_emptied(spark):
+    rows = [(1, "Heading\n\nA b c.\n..."), (2, "heading\n\nA b c\n..."), (3, "\n\n"), (4, "Other")]
+    documents = spark.createDataFrame([(*row, len(row[1])) for row in rows], f"{SCHEMA}, n_chars long")
+    out = corpus_pipeline.remove_repeated_lines(spark, documents, "").collect()
+    assert {row["doc_id"]: row["text"] for row in out} == {1: rows[0][1], 3: "\n\n", 4: "Other"}
+
+
 def test_edited_benchmark_items_are_found(spark):
     item = "Which of the seven northern rivers carries the most water to the sea in early spring, and why is that so?"
     edited = item.upper().replace("SEVEN", "SEVN").replace(", AND", "\n- and")
