@@ -1,10 +1,12 @@
 """Line-first quality rules: drop bad lines, then reject documents that lose too much text.
 
-Each line is judged alone. A line fails when it is
+A line fails when it is
 
 * navigation: a large share of its words are separators, as in menus and link bars;
 * boilerplate: it carries a stock phrase of web pages (cookie notices, script warnings, rights notices);
-* unpunctuated: it runs on for many words without any sentence punctuation.
+* a menu entry: it is one of several short lines in a row that don't end like a sentence;
+* symbols: it holds many of them for its number of words;
+* unended: it has many words, but neither ends like a sentence nor goes on in the next line.
 
 A document is rejected when failing lines hold more than a given share of
 its characters, or when it fails one of the whole-text rules: too few
@@ -42,24 +44,51 @@ BOILERPLATE = (
 )
 
 SYMBOLS = "#*$%&|<>"
-SENTENCE_MARK = r"[.!?…。！？:;,]"
+#: How a line that ends a sentence or introduces a list ends, closing quotes and brackets included.
+SENTENCE_END = r"""[.!?…。！？:;]["'”’»)\]]*\s*\z"""
+#: A line break before a line that isn't blank; blank lines belong to the line before them.
+LINE_BREAK = r"\n(?![ \t\x0B\f\r]*(?:\n|\z))"
+#: Entries of a menu have at most so many words.
+ENTRY_WORDS = 5
 
 
-def line_fails(line: Column, stock_phrases: Column, separator_share: float = 0.25, unpunctuated_words: int = 60) -> Column:
-    """Whether a line is navigation, boilerplate or a long run without sentence punctuation; blank lines pass.
+def _n_words(line: Column) -> Column:
+    return F.length(line) - F.length(replaced(line, " ", "")) + 1
+
+
+def line_fails(line: Column, stock_phrases: Column, following: Column, separator_share: float = 0.25,
+               symbol_share: float = 0.5, unended_words: int = 10) -> Column:
+    """Whether a line is navigation, boilerplate, full of symbols or a long run without an end; blank lines pass.
 
     ``stock_phrases`` tells whether the whole text holds any stock phrase, so
-    that most lines need no search for them.
+    that most lines need no search for them. A line goes on in the
+    ``following`` one if that begins with a small letter, as in wrapped text.
+    The last line has none; it may be cut off after whole sentences.
     """
-    n_words = F.length(line) - F.length(replaced(line, " ", "")) + 1
+    n_words = _n_words(line)
     separators = F.length(line) - F.length(replaced(line, SEPARATORS, ""))
+    symbols = F.length(line) - F.length(replaced(line, SYMBOLS, ""))
     return (
         ((separators >= 3) & (separators >= separator_share * n_words))
+        | ((symbols >= 3) & (symbols >= symbol_share * n_words))
         | (stock_phrases & holds_stock_phrase(line))
-        | ((n_words >= unpunctuated_words) & ~line.rlike(SENTENCE_MARK))
+        | ((n_words >= unended_words) & ~line.rlike(SENTENCE_END) & ~F.coalesce(following.rlike(r"^\s*\p{Ll}"), line.rlike(r"[.!?…。！？]\s")))
     )
 
 
+def _is_entry(line: Column) -> Column:
+    """Whether a line could be the entry of a menu: a few words that don't end like a sentence."""
+    return (_n_words(line) <= ENTRY_WORDS) & (F.length(replaced(line, WORD_SPACE, "")) > 0) & ~line.rlike(SENTENCE_END)
+
+
+def _in_menu(entries: Column, i: Column) -> Column:
+    """Whether line ``i`` is one of at least three entries in a row."""
+    def entry(offset: int) -> Column:
+        return F.coalesce(F.get(entries, i + offset), F.lit(False))
+
+    return entry(0) & ((entry(-1) & (entry(-2) | entry(1))) | (entry(1) & entry(2)))
+
+
 def holds_stock_phrase(text: Column) -> Column:
     """Whether any stock phrase occurs in the text, in whatever case."""
     return let(F.lower(text), lambda lowered: reduce(or_, (lowered.contains(phrase) for phrase in BOILERPLATE)))
@@ -130,8 +159,13 @@ def clean_lines(df: DataFrame, text: str = "text", max_lost: float = 0.5) -> Dat
     characters. Null and empty texts lose nothing.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    kept = let(holds_stock_phrase(content), lambda stock: F.array_join(
-        F.filter(F.split(content, "\n"), lambda line: ~line_fails(line, stock)), "\n"))
+
+    def passing(lines: Column, stock: Column) -> Column:
+        return let(F.transform(lines, _is_entry), lambda entries: F.filter(
+            lines, lambda line, i: ~_in_menu(entries, i) & ~line_fails(line, stock, F.get(lines, i + 1))))
+
+    kept = let(holds_stock_phrase(content), lambda stock: let(
+        F.split(content, LINE_BREAK), lambda lines: F.array_join(passing(lines, stock), "\n")))
     lost = let(kept, lambda clean: F.struct(
         clean.alias("text"),
         F.when(F.length(content) > 0, 1 - F.length(clean) / F.length(content)).otherwise(F.lit(0.0)).alias("lost")))

@@ -88,6 +88,23 @@ def test_quality_counts(documents, texts):
             len(words), len(covered), len(lines) - len(set(lines)))
 
 
+def test_lines_of_symbols_and_menus_fail(spark):
+    draw = random.Random(2)
+    words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(120)]
+    prose = [" ".join(words[i : i + 12]) for i in range(0, 120, 12)]
+    texts = {
+        1: ".\n".join(prose) + ".",
+        2: "A heading\n\n" + "\n".join(prose) + ".",  # wrapped in the middle of sentences
+        3: ".\n".join(" ".join(f"{word}###" for word in line.split()) for line in prose) + ".",  # junk made up for the test
+        4: "\n".join(word.title() for word in words),
+        5: "\n\n".join(word.title() for word in words),
+        6: "\n".join(line.capitalize() for line in prose),
+    }
+    rows = line_quality.judge_documents(spark.createDataFrame(list(texts.items()), SCHEMA)).collect()
+    assert {row["doc_id"] for row in rows if row["kept"]} == {1, 2}
+    assert {row["doc_id"]: row["cleaned"]["text"] for row in rows}[2] == texts[2]
+
+
 def test_packing_holds_every_token_once(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, pieces, sequences = Tokenizer.from_file(path), defaultdict(list), defaultdict(list)
