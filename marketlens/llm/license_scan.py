@@ -1,18 +1,18 @@
-"""Licences in text: runs of lines compared with templates by Dice coefficient over word bigrams.
+"""Licences in text: windows of words compared with templates by Dice coefficient over word bigrams.
 
-Texts and templates are normalised to lower-case words. A run of
-consecutive lines is compared with a template only if its size allows the
+Texts and templates are normalised to lower-case words; line breaks don't
+matter. A window is compared with a template only if its size allows the
 coefficient to reach the threshold: with threshold t, a template of n
-bigrams can match runs of t/(2-t) n to (2-t)/t n bigrams. Runs start and
-end at lines that share a bigram with the template, so most lines are
-never compared.
+bigrams can match windows of t/(2-t) n to (2-t)/t n bigrams. Windows start
+and end at bigrams of the template, so most words are never compared.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -42,38 +42,65 @@ class LicenseMatcher:
                 self.holders.setdefault(gram, []).append(i)
 
     def matches(self, text: str | None) -> list[dict]:
-        """The best non-overlapping matches of a text, by first line."""
-        lines = [bigrams(line) for line in (text or "").split("\n")]
+        """The best non-overlapping matches of a text, in its order."""
+        words, line_of = [], []
+        for i, line in enumerate((text or "").lower().split("\n")):
+            found = WORD.findall(line)
+            words += found
+            line_of += [i] * len(found)
+        grams = list(zip(words, words[1:]))
         sharing: dict[int, list[int]] = {}
-        for i, grams in enumerate(lines):
-            for t in {t for gram in self.holders.keys() & grams for t in self.holders[gram]}:
-                sharing.setdefault(t, []).append(i)
-        found = [match for t, at in sharing.items() for match in self._runs(t, at, lines)]
-        found.sort(key=lambda m: (-m["dice"], m["first_line"] - m["last_line"], m["first_line"], m["license"]))
-        kept: list[dict] = []
-        for m in found:
-            if all(m["last_line"] < k["first_line"] or k["last_line"] < m["first_line"] for k in kept):
-                kept.append(m)
-        return sorted(kept, key=lambda m: m["first_line"])
-
-    def _runs(self, template: int, at: list[int], lines: list[list]) -> Iterator[dict]:
-        name, grams = self.templates[template]
-        size = grams.total()
-        least, most = self.threshold / (2 - self.threshold) * size, (2 - self.threshold) / self.threshold * size
-        for k, first in enumerate(at):
-            run, line, best = Counter(), first, None
-            for last in at[k:]:
-                while line <= last:
-                    run.update(lines[line])
-                    line += 1
-                if run.total() > most:
+        for place, gram in enumerate(grams):
+            for t in self.holders.get(gram, ()):
+                sharing.setdefault(t, []).append(place)
+        windows = [window for t, at in sharing.items() for window in self._windows(t, at, grams)]
+        windows.sort(key=lambda w: (-w[0], w[1] - w[2], w[1], w[3]))
+        kept: list[tuple] = []
+        for window in windows:
+            if all(window[2] < first or last < window[1] for _, first, last, _ in kept):
+                kept.append(window)
+        return [{"license": name, "dice": dice, "first_line": line_of[first], "last_line": line_of[last]}
+                for dice, first, last, name in sorted(kept, key=lambda w: w[1])]
+
+    def _windows(self, template: int, at: list[int], grams: list[tuple]) -> Iterator[tuple[float, int, int, str]]:
+        """Coefficient, first and last word and name of the windows that match a template, which shares the bigrams ``at``."""
+        name, wanted = self.templates[template]
+        size = wanted.total()
+        least = max(math.ceil(self.threshold / (2 - self.threshold) * size - 1e-9), 1)
+        most = (2 - self.threshold) / self.threshold * size
+
+        def best(ends: Iterable[int]) -> tuple[float, int, float]:
+            """The best coefficient of windows from the first to any of ``ends``, that end, and how many bigrams all of them lack."""
+            used: dict[tuple, int] = defaultdict(int)
+            shared, start, found, lacking = 0, None, (0.0, 0), math.inf
+            for end in ends:
+                start = at[end] if start is None else start
+                length = abs(at[end] - start) + 1
+                if length > most:
                     break
-                if run.total() >= least:
-                    dice = 2 * (run & grams).total() / (run.total() + size)
-                    if dice >= self.threshold and (best is None or dice > best["dice"]):
-                        best = {"license": name, "dice": dice, "first_line": first, "last_line": last}
-            if best:
-                yield best
+                gram = grams[at[end]]
+                if used[gram] < wanted[gram]:
+                    used[gram] += 1
+                    shared += 1
+                    found = max(found, (2 * shared / (length + size), end))
+                    lacking = min(lacking, self.threshold / 2 * (length + size) - shared)
+            return *found, lacking
+
+        k = 0
+        while k + least <= len(at):
+            if at[k + least - 1] - at[k] >= most:
+                k += 1
+                continue
+            dice, end, lacking = best(range(k, len(at)))
+            if dice >= self.threshold:
+                dice, start, _ = best(range(end, k - 1, -1))
+                yield dice, at[start], at[end] + 1, name
+                k = end + 1
+            else:
+                # A start one word later lacks at most one bigram less.
+                following = at[k] + max(lacking - 1e-6, 1)
+                while k < len(at) and at[k] < following:
+                    k += 1
 
 
 def find_licenses(df: DataFrame, text: str = "text", threshold: float = 0.8) -> DataFrame:

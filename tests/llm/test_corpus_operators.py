@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from marketlens.llm import (
-    curve_packing, decontamination, fuzzy_lines, html_text, jaccard_join, license_scan, line_quality, repeated_bytes,
-    secret_scan, toxicity,
+    curve_packing, decontamination, fuzzy_lines, html_text, jaccard_join, license_scan, license_templates, line_quality,
+    repeated_bytes, secret_scan, toxicity,
 )
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -193,6 +193,20 @@ def test_secrets_and_licences(spark):
     assert licences == {1: [], 2: [], 3: ["MIT"]}
 
 
+def test_licences_within_prose_and_whole_texts():
+    matcher = license_scan.LicenseMatcher()
+
+    def names(text):
+        return [m["license"] for m in matcher.matches(text)]
+
+    assert names("This dataset is released under the MIT License.") == ["MIT"]
+    assert names("Text before. Released under\nthe MIT License. More words. Licensed under CC BY 4.0. And after.") == ["MIT", "CC-BY-4.0"]
+    for name, text in license_templates.TEMPLATES:
+        assert name in names(f"Some words stand before it. {' '.join(text.split())} Others follow."), name
+    for name in ("AGPL-3.0-or-later", "LGPL-3.0-or-later", "LGPL-2.1-or-later", "EPL-2.0"):
+        assert names(dict(license_templates.NOTICES)[name]) == [name]
+
+
 def test_classifier_ranks_held_out_texts(spark):
     draw = random.Random(5)
 
