@@ -7,6 +7,8 @@ when they are at least as dense as the sparsest node between the article
 and the body. Menus, headers, footers, sidebars, notices, adverts, forms
 and reader comments are recognised by element and class name and left out
 before densities are computed, so that a short article isn't outweighed.
+One that holds most of the text, such as a form around the whole page, is
+judged by density like any other part.
 """
 
 from __future__ import annotations
@@ -28,8 +30,10 @@ INLINE = frozenset(
     "small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold article text.
 SKIPPED = frozenset(
-    "aside audio button canvas dialog embed footer form head iframe input math menu nav noscript object script select "
-    "style svg template textarea title video".split())
+    "audio button canvas embed head iframe input math noscript object script select style svg template textarea title "
+    "video".split())
+#: Elements that are mostly parts around an article.
+BESIDE = frozenset("aside dialog footer form menu nav".split())
 #: Words of class names, ids and roles that mark the parts around an article.
 SURROUNDINGS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -55,10 +59,11 @@ SIBLINGS = {
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "link_chars", "tags", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "link_chars", "tags", "link_tags", "density", "total",
+                 "hidden", "plain")
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool = False):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Node | None, skipped: bool = False, hidden: bool = False):
+        self.tag, self.parent, self.skipped, self.hidden = tag, parent, skipped or hidden, hidden
         self.parts: list[Node | str] = []  # in page order
 
 
@@ -84,7 +89,7 @@ class PageTree(HTMLParser):
             self._close_to(("p",), ("article", "div", "section", "td", "li", "blockquote"))
         elif tag in SIBLINGS:
             self._close_to(*SIBLINGS[tag])
-        node = Node(tag, self.node, self._is_surrounding(tag, attrs))
+        node = Node(tag, self.node, self._is_surrounding(tag, attrs), self._is_hidden(tag, attrs))
         self.node.parts.append(node)
         if tag not in VOID:
             self.node = node
@@ -96,17 +101,19 @@ class PageTree(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.node.parts.append(data)
 
+    @staticmethod
+    def _is_hidden(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        return tag in SKIPPED or any(
+            name == "hidden" or name == "aria-hidden" and value == "true"
+            or name == "style" and value and re.search(r"display\s*:\s*none", value) for name, value in attrs)
+
     def _is_surrounding(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in SKIPPED:
+        if tag in BESIDE:
             return True
         in_article = self._inside("article")
         if tag == "header" and not in_article:
             return True
         for name, value in attrs:
-            if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-            if name == "style" and value and re.search(r"display\s*:\s*none", value):
-                return True
             if name in ("class", "id", "role") and value and tag != "article":
                 words = set(re.split(r"[^a-z]+", value.lower()))
                 if words & SURROUNDINGS or words & HEADERS and not in_article:
@@ -132,6 +139,43 @@ def _in_order(root: Node) -> list[Node]:
     return nodes
 
 
+def _outermost_skipped(root: Node) -> list[Node]:
+    """The skipped nodes below ``root`` that lie in no other; hidden ones are left out."""
+    found, waiting = [], [root]
+    for node in waiting:
+        for part in node.parts:
+            if isinstance(part, Node) and not part.hidden:
+                (found if part.skipped else waiting).append(part)
+    return found
+
+
+def _restore_large_parts(root: Node) -> None:
+    """Keep skipped parts after all that hold more than twice the unlinked text outside of all skipped parts.
+
+    A page that marks its article outside of them needs none.
+    """
+    nodes = [root]
+    for node in nodes:
+        nodes.extend(part for part in node.parts if isinstance(part, Node) and not part.hidden)
+    for node in reversed(nodes):
+        node.plain = 0 if node.tag == "a" else sum(
+            len("".join(part.split())) if isinstance(part, str) else 0 if part.hidden else part.plain for part in node.parts)
+    skipped = _outermost_skipped(root)
+    outside = root.plain - sum(node.plain for node in skipped)
+    while skipped and not any(node.tag == "article" and node.plain for node in _in_order(root)):
+        # Small notices beside a large part stay out.
+        least = max(2 * outside, max(node.plain for node in skipped) / 2)
+        large = [node for node in skipped if node.plain > least]
+        if not large:
+            return
+        skipped = [node for node in skipped if node.plain <= least]
+        for node in large:
+            node.skipped = False
+            inner = _outermost_skipped(node)
+            outside += node.plain - sum(part.plain for part in inner)
+            skipped += inner
+
+
 def _measure(root: Node) -> list[Node]:
     """Set densities and their sums on every kept node; returns the nodes, parents first."""
     nodes = _in_order(root)
@@ -218,6 +262,7 @@ def main_text(html: str | None) -> str:
     page = PageTree()
     page.feed(html)
     page.close()
+    _restore_large_parts(page.root)
     blocks = (" ".join(block.split()) for part in _article(page.root) for block in _blocks(part))
     return "\n\n".join(block for block in blocks if block)
 

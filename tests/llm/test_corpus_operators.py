@@ -229,6 +229,15 @@ def test_main_text_leaves_the_surroundings_out():
     assert html_text.main_text(None) == html_text.main_text("<p>") == ""
 
 
+def test_main_text_inside_a_form_or_beside_a_sidebar():
+    story = "<h1>Head</h1><p>The first of two long sentences stands here.</p><p>The second one follows it, after a break.</p>"
+    expected = "Head\n\nThe first of two long sentences stands here.\n\nThe second one follows it, after a break."
+    around = '<nav><a href="/">Home</a></nav><div class="{}">{}</div><footer>(c) us</footer>'
+    assert html_text.main_text(around.format("content has-sidebar", story)) == expected
+    assert html_text.main_text(f'<form id="aspnetForm">{around.format("content", story)}</form>') == expected
+    assert html_text.main_text(f'<form id="aspnetForm">{around.format("content has-sidebar", story)}</form>') == expected
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([], SCHEMA)
     for found in (jaccard_join.near_copies(documents), fuzzy_lines.drop_repeated_lines(documents),
