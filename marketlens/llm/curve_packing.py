@@ -14,6 +14,7 @@ need no padding.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -28,6 +29,8 @@ from tokenizers import Tokenizer
 from marketlens.llm.corpus import corpus_table
 from marketlens.llm.text_arrays import SliceHashes, lower, text_chunks, words
 
+#: Letters and the marks behind them, which tokenizers part; an apostrophe may belong to the letters.
+PLAIN_WORD = re.compile(rb"([a-z]{1,50})([!-&(-/:-@\[-`{-~]*)")
 DIMENSIONS = 3
 BITS = 16
 
@@ -86,6 +89,7 @@ class TokenIds:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
 
     def of(self, text: str) -> bytes:
@@ -96,10 +100,15 @@ class TokenIds:
         if len(missing) + len(self._known) > self.CAPACITY:
             self._known.clear()
             missing = set(parts)
-        words = list(missing)
-        found = self._tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        for word, encoded in zip(words, found):
+        # Plain words are their own normal form, so the vocabulary's model can take them directly.
+        plain = {match[0]: match for match in map(PLAIN_WORD.fullmatch, missing) if match}
+        others = list((missing - plain.keys()) | {match[2] for match in plain.values()} - self._known.keys())
+        found = self._tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
+        for word, encoded in zip(others, found):
             self._known[word] = np.array(encoded.ids, "<u4").tobytes()
+        for word, match in plain.items():
+            ids = [token.id for token in self._model.tokenize(match[1].decode())]
+            self._known[word] = np.array(ids, "<u4").tobytes() + self._known[match[2]]
         return b"".join(map(self._known.__getitem__, parts))
 
 

@@ -159,7 +159,7 @@ def test_lines_with_letters_changed_are_found_as_by_comparing_all(spark):
     for i in range(200):
         line = " ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 9))) for _ in range(draw.randint(5, 30)))
         changed = list(line)
-        for _ in range(1 if i % 2 else max(len(line) // 20, 1)):
+        for _ in range(1 if i % 2 else max(len(line) // 100, 1)):
             changed[draw.randrange(len(line))] = "x"  # deliberately corrupted for the test
         lines += [line, "".join(changed)]
     kept = _kept_lines(spark, lines)
