@@ -25,12 +25,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from marketlens.llm.corpus import corpus_table
 from marketlens.llm.text_arrays import SliceHashes, lower, text_chunks, words
 
 #: Letters and the marks behind them, which tokenizers part; an apostrophe may belong to the letters.
-PLAIN_WORD = re.compile(rb"([a-z]{1,50})([!-&(-/:-@\[-`{-~]*)")
+PLAIN_WORD = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf]){1,50})([!-&(-/:-@\[-`{-~]*)")
 DIMENSIONS = 3
 BITS = 16
 
@@ -90,6 +91,9 @@ class TokenIds:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
+        # How the vocabulary writes accented letters: byte by byte.
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._letters = {code: as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(0xDF, 0x100)}
         self._known: dict[bytes, bytes] = {}
 
     def of(self, text: str) -> bytes:
@@ -102,12 +106,13 @@ class TokenIds:
             missing = set(parts)
         # Plain words are their own normal form, so the vocabulary's model can take them directly.
         plain = {match[0]: match for match in map(PLAIN_WORD.fullmatch, missing) if match}
-        others = list((missing - plain.keys()) | {match[2] for match in plain.values()} - self._known.keys())
+        marks = {mark for mark in {match[2] for match in plain.values()} if mark not in self._known}
+        others = [*marks, *(word for word in missing if word not in plain and word not in marks)]
         found = self._tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
         for word, encoded in zip(others, found):
             self._known[word] = np.array(encoded.ids, "<u4").tobytes()
         for word, match in plain.items():
-            ids = [token.id for token in self._model.tokenize(match[1].decode())]
+            ids = [token.id for token in self._model.tokenize(match[1].decode().translate(self._letters))]
             self._known[word] = np.array(ids, "<u4").tobytes() + self._known[match[2]]
         return b"".join(map(self._known.__getitem__, parts))
 
