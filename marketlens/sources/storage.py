@@ -8,6 +8,7 @@ machine's own disk.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,3 +42,8 @@ def store_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, so runs never share state."""
     return f"{store_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def shared_store(spark: SparkSession, root: str) -> str:
+    """The store folder of a data folder, the same in every session."""
+    return f"{store_root(spark)}/stores/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"

@@ -29,6 +29,11 @@ def value_text() -> Column:
     return F.col("value").cast("string")
 
 
+def object_text() -> Column:
+    """The record's text if it is one JSON object, else NULL."""
+    return F.when(is_json_object(value_text()), value_text())
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is valid UTF-8 and holds one JSON object and nothing after it."""
     values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(MapType(StringType(), StringType())))
@@ -48,7 +53,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 def decode_ticks(records: DataFrame) -> DataFrame:
     """Exchange-ticker records as typed ticks, keeping partition and offset."""
-    parsed = F.from_json(value_text(), TICK_SCHEMA)
+    parsed = F.from_json(object_text(), TICK_SCHEMA)
     body = records.where(F.col("topic") == TICK_TOPIC).select("partition", "offset", parsed.alias("m"))
     return body.select(
         "partition",
@@ -67,7 +72,7 @@ def decode_ticks(records: DataFrame) -> DataFrame:
 
 def decode_transactions(records: DataFrame) -> DataFrame:
     """Blockchain records as flat transactions, keeping partition and offset."""
-    parsed = F.from_json(value_text(), TRANSACTION_SCHEMA)
+    parsed = F.from_json(object_text(), TRANSACTION_SCHEMA)
     body = records.where(F.col("topic") == TRANSACTION_TOPIC).select("partition", "offset", parsed.alias("m"))
     t = F.col("m.x.time")
     return body.select(
