@@ -3,7 +3,6 @@
 import json
 import os
 import tempfile
-import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,7 +17,9 @@ from tests.conftest import data_root
 
 
 def _rows(df):
-    return {(row.product_id, row.trade_id): tuple(map(repr, row)) for row in df.collect()}
+    """Rows by key; sums can differ in their last digits from run to run."""
+    return {(row.product_id, row.trade_id): tuple(round(value, 6) if isinstance(value, float) else value for value in row)
+            for row in df.collect()}
 
 
 def test_a_second_run_reads_the_stores_and_replaces_them(spark, monkeypatch):
@@ -32,25 +33,28 @@ def test_a_second_run_reads_the_stores_and_replaces_them(spark, monkeypatch):
     assert _rows(again) == _rows(first)
     assert _rows(sinks.read_replaced(spark, f"{store}/returns")) == _rows(again)
 
-    # Scoring fits nothing, takes a growing source, and goes on where it stopped.
     def fit(*_):
         raise AssertionError("scoring must not train")
 
     monkeypatch.setattr(Pipeline, "fit", fit)
+    _check_growing_source(spark, store)
+
+
+def _check_growing_source(spark, store):
+    """Scoring takes a source that grows, and goes on where it stopped."""
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     records = pq.read_table(os.path.join(data_root("sf0.001"), "feed_messages.parquet"))
-    third = system.newest_model(spark, store) + 1
-    os.symlink(f"{store}/model-1", f"{store}/model-{third}")
+    copy = system.newest_model(spark, store) + 1
+    os.symlink(f"{store}/model-1", f"{store}/model-{copy}")
     stream = spark.readStream.schema(tables.feed(spark, data_root("sf0.001")).schema).parquet(landing)
     for part in range(2):
-        query = system.start_scoring(stream, store, third, processingTime="1 second")
-        pq.write_table(records.slice(part * len(records) // 2, len(records) // 2 + 1), os.path.join(landing, f"{part}.parquet"))
-        until = time.time() + 100
-        while time.time() < until and not any(progress["numInputRows"] for progress in query.recentProgress):
-            time.sleep(0.5)
+        query = system.start_scoring(stream, store, copy, processingTime="1 second")
+        half = records.slice(part * (len(records) // 2), len(records) // 2 + 1)
+        pq.write_table(half, os.path.join(landing, f"_{part}"))
+        os.rename(os.path.join(landing, f"_{part}"), os.path.join(landing, f"{part}.parquet"))
         query.processAllAvailable()
         query.stop()
-    scored = {key: row[-2:] for key, row in _rows(system.live_scores(spark, store, third)).items()}
+    scored = {key: row[-2:] for key, row in _rows(system.live_scores(spark, store, copy)).items()}
     assert scored == {key: row[-2:] for key, row in _rows(system.live_scores(spark, store, 1)).items()}
 
 
