@@ -27,10 +27,10 @@ from marketlens.llm.corpus import corpus_table
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var wbr".split())
+    "small span strike strong sub sup time tt u var wbr math mfrac mi mn mo mrow ms msqrt msub msubsup msup mtext".split())
 #: Elements that never hold article text.
 SKIPPED = frozenset(
-    "audio button canvas embed head iframe input math noscript object script select style svg template textarea title "
+    "audio button canvas embed head iframe input noscript object script select style svg template textarea title "
     "video".split())
 #: Elements that are mostly parts around an article.
 BESIDE = frozenset("aside dialog footer form menu nav".split())
@@ -40,6 +40,8 @@ SURROUNDINGS = frozenset(
     "contentinfo cookie cookies disclaimer disqus footer form login menu modal nav navbar navigation newsletter notice "
     "notices pager pagination popup promo promotion related search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split())
+#: Class names and ids of page footers and reader comments, which are left out however long they are.
+NEVER_TEXT = frozenset("comment comments comment-list comments-area disqus_thread footer page-footer site-footer".split())
 #: Words that mark a page header, but not the heading inside an article.
 HEADERS = frozenset(("header", "masthead"))
 #: Block elements that end an open paragraph.
@@ -103,8 +105,9 @@ class PageTree(HTMLParser):
 
     @staticmethod
     def _is_hidden(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        return tag in SKIPPED or any(
-            name == "hidden" or name == "aria-hidden" and value == "true"
+        return tag in SKIPPED or tag == "footer" or any(
+            name in ("class", "id") and value and not NEVER_TEXT.isdisjoint(value.lower().split())
+            or name == "hidden" or name == "aria-hidden" and value == "true"
             or name == "style" and value and re.search(r"display\s*:\s*none", value) for name, value in attrs)
 
     def _is_surrounding(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:

@@ -238,6 +238,14 @@ def test_main_text_inside_a_form_or_beside_a_sidebar():
     assert html_text.main_text(f'<form id="aspnetForm">{around.format("content has-sidebar", story)}</form>') == expected
 
 
+def test_main_text_is_never_a_footer_or_comments():
+    legal = "All rights to everything on these pages are reserved, and nothing may be copied without written consent. " * 3
+    story = "<div><p>A short story.</p><p>It has two lines.</p></div>"
+    assert html_text.main_text(f"{story}<footer><p>{legal}</p></footer>") == "A short story.\n\nIt has two lines."
+    assert html_text.main_text(f'{story}<div id="comments"><p>{legal}</p><p>{legal}</p></div>') == "A short story.\n\nIt has two lines."
+    assert html_text.main_text("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p>") == "So x=2 holds."
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([], SCHEMA)
     for found in (jaccard_join.near_copies(documents), fuzzy_lines.drop_repeated_lines(documents),
