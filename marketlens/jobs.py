@@ -20,7 +20,7 @@ from marketlens.operators import normalize as norm
 from marketlens.operators import sentiment as senti
 from marketlens.operators.series import next_in_series, time_bucket
 from marketlens.plans import backtest as bt
-from marketlens.plans import dashboard, evaluation, reports, serving, snapshots
+from marketlens.plans import dashboard, evaluation, history, reports, serving, snapshots, walk_forward, wallets
 from marketlens.plans import features as feat
 from marketlens.plans import models, training
 from marketlens.sources import sinks, storage, tables
@@ -289,6 +289,11 @@ def roi_backtest(spark: SparkSession, root: str, store: str | None = None) -> Da
     return sinks.replace_table(roi_backtest_rows(spark, root), f"{store}/roi")
 
 
+def position_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every position the signals would have taken, bought at the ask and sold at the bid."""
+    return bt.position_ledger(bt.roi_history(tables.predictions(spark, root)))
+
+
 def roi_by_day(spark: SparkSession, root: str) -> DataFrame:
     """End-of-day return and trade counts per product and day, each day evaluated alone."""
     return bt.daily_summary(bt.roi_each_day(tables.predictions(spark, root))).select(
@@ -541,6 +546,31 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, train_auc double, test_auc double")
 
 
+def walk_forward_backtest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The running return of trading every week on a model trained on the weeks before it."""
+    store = store or storage.new_run_folder(spark, "walk_forward")
+    rows = sinks.replace_table(walk_forward.labelled_weeks(batch_features(spark, root)), f"{store}/rows", ["week"])
+    return walk_forward.running_returns(walk_forward.score_weeks(rows, f"{store}/scores"))
+
+
+# ---------------------------------------------------------------- chain addresses
+
+def wallet_flows(spark: SparkSession, root: str) -> DataFrame:
+    """What each wallet, a group of addresses that spend together, spent and received."""
+    return wallets.wallet_flows(tables.transactions(spark, root))
+
+
+# ---------------------------------------------------------------- history and feed
+
+def extend_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Add the live feed to the stored tick and transaction histories; returns the ticks."""
+    store = store or storage.shared_store(spark, root)
+    records = tables.feed(spark, root)
+    history.store_transactions(
+        history.extended_transactions(tables.transactions(spark, root), records), f"{store}/{tables.TRANSACTIONS}")
+    return history.store_ticks(history.extended_ticks(tables.ticks(spark, root), records), f"{store}/{tables.TICKS}")
+
+
 # ---------------------------------------------------------------- feed checks
 
 def feed_message_validation(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from marketlens.constants import DEFAULT_BUCKET_SECONDS
 from marketlens.functions import sql_text as q
 from marketlens.functions.parsing import epoch_second, utc_date
 from marketlens.operators.quantiles import discrete_percentiles
-from marketlens.operators.series import next_and_carry, running_sum, time_bucket
+from marketlens.operators.series import carry_forward, next_and_carry, next_in_series, running_sum, time_bucket
 
 ORDER = ("timestamp", "trade_id")
 
@@ -138,6 +138,27 @@ def roi_history(predictions: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SEC
     return run_backtest(decided, ["product_id"], bucket_seconds)
 
 
+def position_ledger(history: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Every position of a backtest, bought at the ask and sold at the bid, with the running return per product.
+
+    ``history`` comes from ``roi_history``. Only the rows where a product's
+    state changes are paired up. A quote of 0 is missing, and a position
+    without both prices doesn't count towards the return.
+    """
+    series = (["product_id"], list(ORDER), "_bucket")
+    rows = history.select(*series[0], *ORDER, "state", *[F.nullif(c, F.lit(0.0)).alias(c) for c in ("best_ask", "best_bid")])
+    rows = rows.withColumn("_bucket", time_bucket(epoch_second("timestamp"), bucket_seconds))
+    rows = carry_forward(rows, *series, "state", "before", include_current=False)
+    changes = rows.where(F.col("state") != F.coalesce("before", F.lit("MONEY")))
+    sold = next_in_series(changes, *series, ["trade_id", "timestamp", "best_bid"], prefix="sell_")
+    positions = sold.where("state = 'CRYPTO'").withColumn("position_return", F.col("sell_best_bid") / F.col("best_ask") - 1)
+    positions = running_sum(positions.withColumn("gain", F.log1p("position_return")), *series, "gain", "gains")
+    return positions.select(
+        "product_id", F.col("trade_id").alias("buy_trade_id"), F.col("timestamp").alias("buy_time"), F.col("best_ask").alias("buy_price"),
+        "sell_trade_id", F.col("sell_timestamp").alias("sell_time"), F.col("sell_best_bid").alias("sell_price"),
+        "position_return", F.expm1("gains").alias("total_return"))
+
+
 def daily_summary(each_day: DataFrame) -> DataFrame:
     """Per (product, day): rows, BUY and SELL counts, final return and state."""
     last = F.struct(*ORDER)
@@ -235,3 +256,23 @@ PROBABILITY_BOUNDS_SQL = f"""
 SELECT product_id, date, count(*) AS rows, min(lower) AS lower, min(upper) AS upper
 FROM ({_decided(_LATEST)}) GROUP BY product_id, date
 """
+
+POSITION_LEDGER_SQL = f"""
+WITH changes AS (
+  SELECT * FROM (
+    SELECT product_id, trade_id, timestamp, state, nullif(best_ask, 0) AS ask, nullif(best_bid, 0) AS bid,
+           lag(state, 1, 'MONEY') OVER (PARTITION BY product_id ORDER BY timestamp, trade_id) AS before
+    FROM ({_backtest(_ROWS, "product_id")})
+  ) WHERE state <> before
+), positions AS (
+  SELECT * FROM (
+    SELECT product_id, trade_id AS buy_trade_id, timestamp AS buy_time, ask AS buy_price, state,
+           lead(trade_id) OVER w AS sell_trade_id, lead(timestamp) OVER w AS sell_time, lead(bid) OVER w AS sell_price
+    FROM changes WINDOW w AS (PARTITION BY product_id ORDER BY timestamp, trade_id)
+  ) WHERE state = 'CRYPTO'
+)
+SELECT * EXCLUDE (state), sell_price / buy_price - 1 AS position_return,
+       exp(coalesce(sum(ln(sell_price / buy_price)) OVER (PARTITION BY product_id ORDER BY buy_time, buy_trade_id), 0)) - 1
+         AS total_return
+FROM positions
+"""

@@ -62,11 +62,16 @@ def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
     return {int(name[len(VERSION) :]): path_exists(spark, f"{path}/{name}/_SUCCESS") for name in names if name.startswith(VERSION)}
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and read it back; earlier versions stay readable for who has them open."""
+def replace_table(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and read it back; earlier versions stay readable for who has them open.
+
+    With ``partition_cols``, rows are brought together by them first, in
+    files of even size.
+    """
     version = f"{path}/{VERSION}{max(_versions(df.sparkSession, path), default=0) + 1:08d}"
-    df.write.parquet(version)
-    return df.sparkSession.read.schema(df.schema).parquet(version)
+    rows = df.hint("rebalance", *partition_cols) if partition_cols else df
+    rows.write.partitionBy(*partition_cols).parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version).select(*df.columns)
 
 
 def read_replaced(spark: SparkSession, path: str) -> DataFrame | None:

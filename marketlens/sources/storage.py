@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_SETTING = "marketlens.store.dir"
 
@@ -47,3 +47,10 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 def shared_store(spark: SparkSession, root: str) -> str:
     """The store folder of a data folder, the same in every session."""
     return f"{store_root(spark)}/stores/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def kept(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back, so that nothing before it runs again."""
+    folder = new_run_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -103,56 +103,56 @@ def event_time(records: DataFrame) -> DataFrame:
 
 # DuckDB statements of the decoded feed over a view named like the table.
 
-_RECORDS = """
+RECORDS_SQL = """
 SELECT DISTINCT topic, partition, "offset", timestamp, decode(value) AS text FROM feed_messages
 """
 
 _OBJECT = "coalesce(try(json_type(text)) = 'OBJECT', false)"
 
 
-def _json_text(path: str) -> str:
+def json_text(path: str) -> str:
     return f"CASE WHEN {_OBJECT} THEN try(json_extract_string(text, '{path}')) END"
 
 
-def _json_long(path: str) -> str:
+def json_long(path: str) -> str:
     return f"CASE WHEN {_OBJECT} THEN TRY_CAST(try(json_extract(text, '{path}')) AS BIGINT) END"
 
 
 _TICK_FIELDS = ", ".join(
     [
-        f"{_json_text('$.type')} AS type",
-        f"{_json_long('$.sequence')} AS sequence",
-        f"{_json_text('$.product_id')} AS product_id",
-        *[f"{q.quote_double(_json_text('$.' + c))} AS {c}" for c in QUOTE_FIELDS],
-        f"{_json_text('$.side')} AS side",
-        f"{_json_text('$.time')} AS time",
-        f"{_json_long('$.trade_id')} AS trade_id",
-        f"{q.iso_utc(_json_text('$.time'))} AS timestamp",
+        f"{json_text('$.type')} AS type",
+        f"{json_long('$.sequence')} AS sequence",
+        f"{json_text('$.product_id')} AS product_id",
+        *[f"{q.quote_double(json_text('$.' + c))} AS {c}" for c in QUOTE_FIELDS],
+        f"{json_text('$.side')} AS side",
+        f"{json_text('$.time')} AS time",
+        f"{json_long('$.trade_id')} AS trade_id",
+        f"{q.iso_utc(json_text('$.time'))} AS timestamp",
         "'ticker' AS event",
     ]
 )
 
 DECODE_FEED_TICKS_SQL = f"""
 SELECT partition, "offset", {_TICK_FIELDS}
-FROM ({_RECORDS}) WHERE topic = 'exchange-ticker'
+FROM ({RECORDS_SQL}) WHERE topic = 'exchange-ticker'
 """
 
-_TX_TIME = _json_long("$.x.time")
+_TX_TIME = json_long("$.x.time")
 
 DECODE_FEED_TRANSACTIONS_SQL = f"""
-SELECT partition, "offset", {_json_text('$.op')} AS op,
+SELECT partition, "offset", {json_text('$.op')} AS op,
        strftime({q.seconds_to_ts(_TX_TIME)}, '%Y-%m-%d %H:%M:%S') AS time,
-       {_json_text('$.x.hash')} AS hash, {_json_text('$.x.relayed_by')} AS relayed_by,
+       {json_text('$.x.hash')} AS hash, {json_text('$.x.relayed_by')} AS relayed_by,
        'transaction' AS event, {q.seconds_to_ts(_TX_TIME)} AS timestamp
-FROM ({_RECORDS}) WHERE topic = 'blockchain'
+FROM ({RECORDS_SQL}) WHERE topic = 'blockchain'
 """
 
 FEED_MESSAGE_VALIDATION_SQL = f"""
 WITH d AS (
   SELECT topic, timestamp, {_OBJECT} AS ok,
-         CASE WHEN topic = 'exchange-ticker' THEN {q.iso_utc(_json_text('$.time'))}
+         CASE WHEN topic = 'exchange-ticker' THEN {q.iso_utc(json_text('$.time'))}
               WHEN topic = 'blockchain' THEN {q.seconds_to_ts(_TX_TIME)} END AS event_time
-  FROM ({_RECORDS})
+  FROM ({RECORDS_SQL})
 ), s AS (
   SELECT topic, count(*) AS distinct_records, count(*) FILTER (WHERE NOT ok) AS malformed,
          count(*) FILTER (WHERE ok AND event_time IS NULL) AS no_event_time,
@@ -169,12 +169,12 @@ FROM (SELECT topic, count(*) AS records FROM feed_messages GROUP BY topic) t JOI
 
 LAND_FEED_BY_DATE_SQL = f"""
 SELECT topic, partition, "offset", timestamp, {q.utc_date('timestamp')} AS date, text AS value
-FROM ({_RECORDS}) WHERE {_OBJECT}
+FROM ({RECORDS_SQL}) WHERE {_OBJECT}
 """
 
 FEED_QUARANTINE_SQL = f"""
 SELECT topic, partition, "offset", timestamp, {q.utc_date('timestamp')} AS date, text AS value
-FROM ({_RECORDS}) WHERE NOT {_OBJECT}
+FROM ({RECORDS_SQL}) WHERE NOT {_OBJECT}
 """
 
 STREAM_SERVED_TICKS_SQL = f"""
