@@ -2,13 +2,16 @@
 
 Each function takes a session and the folder holding the tables
 (``<root>/<table>.parquet``) and returns the job's result as a DataFrame.
-Jobs that keep a store (training table, serving tables, models, streaming
-state) write it under a fresh run folder inside the shared store root and
-return the stored result read back.
+Jobs that keep a store return the stored result read back. What later jobs
+read (sentiment, training table, model, returns, extended history) is found
+through the shared store of the data folder, also by later sessions; other
+stores lie in a fresh folder for each run.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,8 +113,8 @@ def refresh_sentiment_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_sentiment(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Publish the newest snapshot's statistics per source, replacing the published table."""
-    store = store or storage.new_run_folder(spark, "refresh_sentiment")
-    return sinks.replace_table(refresh_sentiment_stats(spark, root), f"{store}/current_sentiment")
+    store = store or storage.shared_store(spark, root)
+    return sinks.replace_table(refresh_sentiment_stats(spark, root), f"{store}/sentiment")
 
 
 def pivot_current_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -285,7 +288,7 @@ def roi_backtest_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def roi_backtest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Backtest the latest day and replace the stored ROI table with the result."""
-    store = store or storage.new_run_folder(spark, "roi")
+    store = store or storage.shared_store(spark, root)
     return sinks.replace_table(roi_backtest_rows(spark, root), f"{store}/roi")
 
 
@@ -373,18 +376,14 @@ def next_tick_label(spark: SparkSession, root: str) -> DataFrame:
 def training_table(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Build the labelled training rows, store them as a catalog table and read them back."""
     store = store or storage.new_run_folder(spark, "training")
-    rows = training.training_rows(batch_features(spark, root))
-    stored = training.write_training_table(spark, rows, f"{store}/warehouse")
-    _STORED_TRAINING[_input_fingerprint(spark, root)] = stored.inputFiles()
+    path = f"{store}/warehouse"
+    stored = training.write_training_table(spark, training.training_rows(batch_features(spark, root)), path)
+    _note(spark, root, "training", training.table_folder(path))
     return stored
 
 
-# Stored training tables of this process, by the fingerprint of the inputs they were built from.
-_STORED_TRAINING: dict[tuple, list[str]] = {}
-
-
-def _input_fingerprint(spark: SparkSession, root: str) -> tuple:
-    """Path, size and modification time of every file of the training inputs."""
+def _inputs_digest(spark: SparkSession, root: str) -> str:
+    """Changes with the path, size or modification time of any file of the training inputs."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
@@ -395,20 +394,25 @@ def _input_fingerprint(spark: SparkSession, root: str) -> tuple:
         while files.hasNext():
             status = files.next()
             parts.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(sorted(parts))
+    return hashlib.sha256(repr(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def _note(spark: SparkSession, root: str, kind: str, path: str) -> None:
+    """Note in the shared store where the newest table or model built from the present inputs lies."""
+    notes = f"{storage.shared_store(spark, root)}/{kind}-{_inputs_digest(spark, root)}"
+    sinks.replace_table(spark.createDataFrame([(path,)], "path string"), notes)
+
+
+def _noted(spark: SparkSession, root: str, kind: str) -> str | None:
+    notes = sinks.read_replaced(spark, f"{storage.shared_store(spark, root)}/{kind}-{_inputs_digest(spark, root)}")
+    path = notes.first()["path"] if notes is not None else None
+    return path if path and sinks.path_exists(spark, path) else None
 
 
 def stored_training_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The labelled training rows, reusing a table already stored from the same input files."""
-    files = _STORED_TRAINING.get(_input_fingerprint(spark, root))
-    if files:
-        try:
-            reused = spark.read.parquet(*files).select(*training.TRAINING_COLUMNS)
-            reused.limit(1).collect()
-            return reused
-        except Exception:
-            pass
-    return training_table(spark, root)
+    """The training table as stored last, in this or an earlier session; built now if the inputs have changed since."""
+    path = _noted(spark, root, "training")
+    return training.read_training_table(spark, path) if path else training_table(spark, root)
 
 
 def training_data(spark: SparkSession, root: str) -> DataFrame:
@@ -455,6 +459,7 @@ def model_training(spark: SparkSession, root: str, store: str | None = None) ->
     if train_rows:
         model = models.fit(models.logistic(), split.train)
         model.write().overwrite().save(f"{store}/model")
+        _note(spark, root, "model", f"{store}/model")
         train_auc = models.auc(models.probability_scores(model, split.train), "probability")
         test_auc = models.auc(models.probability_scores(model, split.test), "probability")
     return _metrics_row(
@@ -489,13 +494,20 @@ def fit_svc(spark: SparkSession, root: str) -> DataFrame:
     return models.fit_and_score(models.linear_svc(), _split(spark, root), margin=True)
 
 
-def predict_batch(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def saved_model(spark: SparkSession, root: str) -> str:
+    """Where the model that ``model_training`` saved last lies; trains one if there is none for the present inputs."""
+    path = _noted(spark, root, "model")
+    if path is None:
+        model_training(spark, root)
+        path = _noted(spark, root, "model")
+    if path is None:
+        raise ValueError("no model: the training table has no day before its last")
+    return path
+
+
+def predict_batch(spark: SparkSession, root: str) -> DataFrame:
     """Score every training row with the saved logistic model."""
-    store = store or storage.new_run_folder(spark, "model")
-    split = _split(spark, root)
-    models.fit(models.logistic(), split.train).write().overwrite().save(f"{store}/model")
-    saved = PipelineModel.load(f"{store}/model")
-    return models.probability_scores(saved, split.train.unionByName(split.test))
+    return models.probability_scores(PipelineModel.load(saved_model(spark, root)), stored_training_rows(spark, root))
 
 
 def model_roundtrip(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

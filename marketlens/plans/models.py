@@ -52,7 +52,9 @@ def logistic(reg_param: float = 0.001) -> Pipeline:
 
 
 def decision_tree() -> Pipeline:
-    return Pipeline(stages=[*_input_stages(), DecisionTreeClassifier(labelCol="label", maxDepth=5, seed=SEED)])
+    """A tree whose leaves hold at least a fiftieth of the rows, so that none follows a few ticks."""
+    tree = DecisionTreeClassifier(labelCol="label", maxDepth=5, minWeightFractionPerNode=0.02, seed=SEED)
+    return Pipeline(stages=[*_input_stages(), tree])
 
 
 def boosted_trees() -> Pipeline:

@@ -59,10 +59,14 @@ def write_training_table(
     schema = table.split(".")[0] if "." in table else None
     if schema:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{path.rstrip('/')}/{schema}.db'")
-    rows.write.mode("overwrite").option("path", f"{path.rstrip('/')}/{table.replace('.', '/')}").saveAsTable(table)
+    rows.write.mode("overwrite").option("path", table_folder(path, table)).saveAsTable(table)
     return spark.read.table(table)
 
 
+def table_folder(path: str, table: str = DEFAULT_TRAINING_TABLE) -> str:
+    return f"{path.rstrip('/')}/{table.replace('.', '/')}"
+
+
 def null_check(stored: DataFrame) -> DataFrame:
     """Row and NULL counts of every training column; raises when any column has a NULL.
 

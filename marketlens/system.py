@@ -33,7 +33,7 @@ RETURN_COLUMNS = ("product_id", "trade_id", "timestamp", "price", "probability",
 
 def publish_sentiment(spark: SparkSession, root: str, store: str) -> None:
     """Replace the published sentiment with that of the newest news snapshot."""
-    replace_table(jobs.refresh_sentiment_stats(spark, root), f"{store}/sentiment")
+    jobs.refresh_sentiment(spark, root, store)
 
 
 def published_sentiment(spark: SparkSession, store: str) -> dict[str, float]:
