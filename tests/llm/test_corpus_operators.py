@@ -167,6 +167,25 @@ def test_lines_with_letters_changed_are_found_as_by_comparing_all(spark):
     assert len(kept) <= 204  # at most 2 % of the repeats are missed
 
 
+def test_a_frequent_word_is_no_reason_to_compare_lines(spark, monkeypatch):
+    draw, blocks, stored = random.Random(13), [], fuzzy_lines.stored
+
+    def noted(df, label):
+        found = stored(df, label)
+        if label == "block-lines":
+            blocks.append(found)
+        return found
+
+    monkeypatch.setattr(fuzzy_lines, "stored", noted)
+    lines = []
+    for _ in range(150):
+        # All words but one begin alike, so that one has a set of its own in every line.
+        words = ["ba" + "".join(draw.choices("cdefgh", k=6)) for _ in range(7)]
+        lines += [" ".join(["the", *words]), " ".join(["the", *words[:3], f"{words[3]}x", *words[4:]])]
+    assert _kept_lines(spark, lines) == set(range(0, len(lines), 2))
+    assert max(row["count"] for row in blocks[-1].groupBy("block").count().collect()) < 100
+
+
 def test_a_copy_of_short_and_blank_lines_is_emptied(spark):
     rows = [(1, "Heading\n\nA b c.\n..."), (2, "heading\n\nA b c\n..."), (3, "\n\n"), (4, "Other")]
     documents = spark.createDataFrame([(*row, len(row[1])) for row in rows], f"{SCHEMA}, n_chars long")
