@@ -1,15 +1,17 @@
-"""Byte strings that an earlier document already holds, by difference-cover suffix ranks.
-
-Only the first 50 bytes of each suffix matter, so ranks stop there. In each
-text the positions 1 and 2 modulo 3 are sampled. Their first 24 bytes, a
-triple of 8-byte words, are sorted and named by rank; two names 24 bytes
-apart then stand for 48 bytes. For any two positions, the same step of 0, 1
-or 2 leads both to sampled ones, so the bytes before the step, the names
-behind it and the bytes left over tell whether their 50 bytes are equal.
-That merges the positions left out with the sampled ones.
-
-Names that only one document holds can't be part of a shared string and are
-dropped before anything is merged.
+"""Byte strings that an earlier document already holds, by sorting suffixes bucketed by anchors.
+
+The anchor of a 50-byte string is the smallest hash of the 22-byte strings in
+it, so equal strings have equal anchors. Neighbouring strings mostly share
+theirs, in runs of 15 strings or so. Runs whose anchor no other text has
+can't hold a shared string, so only anchors are exchanged to find the others.
+
+Those runs then meet by anchor, each with its piece of text. There the
+suffixes that start in them are sorted by their first 50 bytes, and equal
+neighbours are compared by document. An anchor of very many texts is divided
+by whole 50-byte strings, so that no bucket outgrows a task.
+
+Equal texts take part once, as the one of the smallest id; the others are
+repeated from end to end.
 """
 
 from __future__ import annotations
@@ -20,67 +22,156 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.corpus import corpus_table, stored
-from marketlens.llm.decontamination import qgrams
+from marketlens.llm.text_arrays import SliceHashes, text_chunks
 
 LENGTH = 50
-TRIPLE = 24
+#: Bytes hashed for an anchor, and how many such strings lie in one of ``LENGTH`` bytes.
+ANCHOR = 22
+CHOICES = LENGTH - ANCHOR + 1
+#: Bits kept of an anchor. Different strings may share one, as the strings themselves are compared in the end.
+ANCHOR_BITS = 40
+ANCHOR_MASK = (1 << ANCHOR_BITS) - 1
+#: A span is its start and, in this many last bits, its length, which is below ``2 * LENGTH``.
+SPAN_BITS = 7
+#: Anchors that more texts share than this are divided by whole strings.
+CROWD = 20_000
 #: Rows handed on at a time.
-ROWS = 200_000
+ROWS = 20_000
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring 50-byte strings with one anchor: where the first starts, how many there are, and row and anchor in one number."""
+    hashed = np.arange(max(len(data) - ANCHOR + 1, 0))
+    least = SliceHashes(data).of(hashed, hashed + ANCHOR) >> np.uint64(64 - ANCHOR_BITS)
+    # The smallest of 2, 4, 8, 16 and at last all choices.
+    for step in (1, 2, 4, 8, CHOICES - 16):
+        least = np.minimum(least[:-step], least[step:])
+    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    starts = np.flatnonzero(rows[: len(least)] == rows[LENGTH - 1 :])
+    keys = rows[starts] << ANCHOR_BITS | least[starts].astype(np.int64)
+    new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    # Periodic text can keep its anchor for long; such runs are cut.
+    order = np.arange(len(starts))
+    new |= (order - np.maximum.accumulate(np.where(new, order, 0))) % CHOICES == 0
+    begins = np.flatnonzero(new)
+    return starts[begins], np.diff(begins, append=len(starts)), keys[begins]
+
+
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct anchors of every text."""
+    for batch in batches:
+        for first, data, offsets in text_chunks(batch["text"]):
+            keys = np.unique(_runs(data, offsets)[2])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(keys & ANCHOR_MASK), batch["number"].take(pa.array(first + (keys >> ANCHOR_BITS)))], ["anchor", "number"])
+
+
+def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """``data[start:start + length]`` for each pair."""
+    ends = np.cumsum(lengths)
+    taken = data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
+    return pa.Array.from_buffers(
+        pa.binary(), len(starts), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(taken)])
 
 
-def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sampled positions from which a triple fits, with its three words."""
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of every run with a shared anchor.
+
+    Crowded anchors are listed with their bits inverted; their runs come as
+    single strings, with their own hash for an anchor.
+    """
     for batch in batches:
-        for row, text in enumerate(batch["text"]):
-            words = qgrams(np.frombuffer(text.as_buffer(), np.uint8)).view(np.int64)
-            places = np.arange(max(len(words) - 16, 0))
-            places = places[places % 3 != 0]
-            for part in range(0, len(places), ROWS):
-                at = places[part : part + ROWS]
+        for first, data, offsets in text_chunks(batch["text"]):
+            starts, counts, keys = _runs(data, offsets)
+            listed = batch["shared"].slice(first, len(offsets) - 1)
+            anchor = np.asarray(listed.flatten())
+            known = np.repeat(np.arange(len(listed)), np.asarray(listed.value_lengths())) << ANCHOR_BITS | np.maximum(anchor, ~anchor)
+            shared = np.isin(keys, known)
+            starts, counts, keys = starts[shared], counts[shared], keys[shared]
+            crowded = np.isin(keys, known[anchor < 0])
+            hashes = SliceHashes(data) if crowded.any() else None
+            for part in range(0, len(keys), ROWS):
+                at, n, key, single = (values[part : part + ROWS] for values in (starts, counts, keys, crowded))
+                anchors = key & ANCHOR_MASK
+                if single.any():
+                    times = np.where(single, n, 1)
+                    at = np.repeat(at, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                    n, key, anchors, single = (np.repeat(values, times) for values in (np.where(single, 1, n), key, anchors, single))
+                    anchors[single] = hashes.of(at[single], at[single] + LENGTH).view(np.int64)
+                rows = key >> ANCHOR_BITS
+                taken = pa.array(first + rows)
                 yield pa.RecordBatch.from_arrays([
-                    pa.repeat(batch["text_id"][row], len(at)), pa.repeat(batch["document"][row], len(at)), pa.array(at),
-                    pa.array(words[at]), pa.array(words[at + 8]), pa.array(words[at + 16]),
-                ], ["text_id", "document", "place", "a", "b", "c"])
+                    pa.array(anchors), batch["document"].take(taken), batch["number"].take(taken), pa.array(at - offsets[rows]),
+                    _slices(data, at, n + LENGTH - 1),
+                ], ["anchor", "document", "number", "place", "piece"])
+
 
+def _repeated(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows with strings that a row of an earlier document holds; where the first of these starts and the last ends.
 
-def _merge_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every position whose names are shared, the keys that equal strings have in common."""
+    Rows are in the order of their anchors and documents.
+    """
+    data = pieces["piece"].combine_chunks().cast(pa.large_binary())
+    offsets = np.frombuffer(data.buffers()[1], np.int64)[data.offset : data.offset + len(data) + 1]
+    counts = np.diff(offsets) - LENGTH + 1
+    rows = np.repeat(np.arange(len(counts)), counts)
+    step = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+    content = np.frombuffer(data.buffers()[2], np.uint8)
+    suffixes = np.lib.stride_tricks.sliding_window_view(content, LENGTH)[offsets[rows] + step].view(f"S{LENGTH}")[:, 0]
+    order = np.argsort(suffixes, kind="stable")
+    ordered = suffixes[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])
+    ids = np.asarray(pieces["document"].combine_chunks().dictionary_encode("encode").indices)
+    document = ids[rows[order]]
+    # Equal suffixes stay in the order of their documents, so the first one's is the earliest.
+    repeated = np.zeros(len(rows), bool)
+    repeated[order] = document != document[np.flatnonzero(new)][np.cumsum(new) - 1]
+    found = np.flatnonzero(repeated)
+    hit, first = np.unique(rows[found], return_index=True)
+    last = np.append(first[1:], len(found)) - 1
+    # The strings of one run overlap, so they cover everything from the first to the last.
+    place = np.asarray(pieces["place"].combine_chunks())[hit]
+    return hit, place + step[found[first]], place + step[found[last[: len(hit)]]] + LENGTH
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What earlier documents hold of each piece, for pieces in the order of their anchors and documents."""
+    known = None
     for batch in batches:
-        for row, text in enumerate(batch["text"]):
-            data = np.frombuffer(text.as_buffer(), np.uint8).astype(np.int64)
-            names = np.full(len(data) + 1, -1, np.int64)
-            found = batch["names"][row].values
-            names[np.asarray(found.field("place"))] = np.asarray(found.field("name"))
-            starts = np.arange(max(len(data) - LENGTH + 1, 0))
-            for step, classes in ((0, (1, 2)), (1, (0, 1)), (2, (0, 2))):
-                at = starts[np.isin(starts % 3, classes)]
-                at = at[(names[at + step] >= 0) & (names[at + step + TRIPLE] >= 0)]
-                # The two bytes that the 48 named ones leave over, before and behind them.
-                over = [data[at + i] if i < step else data[at + 2 * TRIPLE + i] for i in (0, 1)]
-                for part in range(0, len(at), ROWS):
-                    cut = slice(part, part + ROWS)
-                    n = len(at[cut])
-                    yield pa.RecordBatch.from_arrays([
-                        pa.repeat(batch["text_id"][row], n), pa.repeat(batch["document"][row], n), pa.array(at[cut]),
-                        pa.array(np.full(n, step) << 16 | over[0][cut] << 8 | over[1][cut]),
-                        pa.array(names[at[cut] + step]), pa.array(names[at[cut] + step + TRIPLE]),
-                    ], ["text_id", "document", "place", "bytes", "first", "second"])
-
-
-def _cut(text: bytes | None, places: np.ndarray | None) -> tuple[int, int, int, str]:
-    text = text or b""
-    data = np.frombuffer(text, np.uint8)
-    if places is None or not len(places):
-        return len(data), 0, 0, hashlib.sha256(text).hexdigest()
+        if not batch.num_rows:
+            continue
+        pieces = pa.Table.from_batches([batch])
+        before = 0
+        if known is not None:
+            before = known.num_rows
+            pieces = pa.concat_tables([known, pieces])
+        hit, start, end = _repeated(pieces)
+        new = hit >= before
+        yield pa.RecordBatch.from_arrays([
+            pieces["number"].combine_chunks().take(pa.array(hit[new])), pa.array(start[new] << SPAN_BITS | (end - start)[new]),
+        ], ["number", "span"])
+        # Later rows of the last anchor only need the first row of each piece.
+        anchors = np.asarray(pieces["anchor"].combine_chunks())
+        open_rows = pieces.slice(int(np.searchsorted(anchors, anchors[-1])))
+        codes = np.asarray(open_rows["piece"].combine_chunks().dictionary_encode().indices)
+        known = open_rows.take(pa.array(np.sort(np.unique(codes, return_index=True)[1])))
+
+
+def _cut(text: bytes | None, first: bool, found: np.ndarray | None) -> tuple[int, int, int, str]:
+    data = np.frombuffer(text or b"", np.uint8)
     edges = np.zeros(len(data) + 1, np.int64)
-    np.add.at(edges, places, 1)
-    np.add.at(edges, places + LENGTH, -1)
+    if not first and len(data) >= LENGTH:  # a copy of an earlier text
+        edges[0] = 1
+    elif found is not None:
+        starts = found >> SPAN_BITS
+        np.add.at(edges, starts, 1)
+        np.add.at(edges, starts + (found & (1 << SPAN_BITS) - 1), -1)
     removed = np.cumsum(edges[:-1]) > 0
-    spans = int(removed[0]) + int(np.sum(removed[1:] & ~removed[:-1]))
+    spans = int(np.sum(removed[1:] & ~removed[:-1])) + int(removed[:1].sum())
     return len(data), int(removed.sum()), spans, hashlib.sha256(data[~removed].tobytes()).hexdigest()
 
 
@@ -93,31 +184,36 @@ def find_repeated_bytes(documents: DataFrame, document: str = "doc_id", text: st
     after all others.
     """
     texts = documents.select(F.col(document).alias("document"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    texts = texts.withColumn("text_id", F.xxhash64("document", "text"))
-    triples = texts.where(F.length("text") >= LENGTH).mapInArrow(
-        _triples, f"text_id long, document {texts.schema['document'].dataType.simpleString()}, place long, a long, b long, c long")
-    order = ("a", "b", "c")
-    shared = triples.groupBy(*order).agg(
-        F.min("document").alias("low"), F.max("document").alias("high"), F.count("*").alias("n"), F.count("document").alias("known"))
-    shared = shared.where("low < high or known > 0 and known < n").select(*order)
-    # Numbered along the sorted partitions, so names keep the order of the triples.
-    names = stored(shared.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
-        "name", F.monotonically_increasing_id()), "triple-names")
-    named = triples.join(names, list(order)).groupBy("text_id").agg(F.collect_set(F.struct("place", "name")).alias("names"))
-    keys = stored(texts.dropDuplicates(["text_id"]).join(named, "text_id").mapInArrow(
-        _merge_keys, f"text_id long, document {texts.schema['document'].dataType.simpleString()}, place long, bytes long, "
-                     "first long, second long"), "merged-suffixes")
-    key = ["bytes", "first", "second"]
-    earliest = keys.groupBy(*key).agg(F.min("document").alias("earliest"))
-    later = keys.join(earliest, key).where("earliest < document or document is null and earliest is not null")
-    places = later.groupBy("text_id").agg(F.collect_set("place").alias("places"))
+    texts = texts.withColumn("text_id", F.xxhash64("text"))
+    id_type = texts.schema["document"].dataType.simpleString()
+    firsts = texts.where(F.length("text") >= LENGTH).groupBy("text_id").agg(F.min("document").alias("document"))
+    firsts = stored(firsts.withColumn("number", F.monotonically_increasing_id()), "first-texts")
+
+    def joined(known: DataFrame, how: str = "inner") -> DataFrame:
+        """The texts with what is known of the first of each."""
+        known = known.withColumnsRenamed({"text_id": "first_id", "document": "first_document"})
+        same = (F.col("text_id") == F.col("first_id")) & F.col("document").eqNullSafe(F.col("first_document"))
+        return texts.join(known, same, how)
+
+    anchors = joined(firsts).select("number", "text").mapInArrow(_anchors, "anchor long, number long")
+    counted = anchors.withColumn("texts", F.count("*").over(Window.partitionBy("anchor"))).where("texts > 1")
+    listed = F.when(F.col("texts") > CROWD, F.bitwise_not("anchor")).otherwise(F.col("anchor"))
+    shared = counted.groupBy("number").agg(F.collect_list(listed).alias("shared"))
+    pieces = joined(firsts.join(shared, "number")).select("document", "number", "text", "shared").mapInArrow(
+        _pieces, f"anchor long, document {id_type}, number long, place long, piece binary")
+    repeats = pieces.repartition("anchor").sortWithinPartitions("anchor", F.asc_nulls_last("document")).mapInArrow(
+        _compare, "number long, span long")
+    spans = repeats.groupBy("number").agg(F.collect_list("span").alias("spans"))
 
     @F.pandas_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept_sha256:string>")
-    def cut(contents: pd.Series, found: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_cut(*pair) for pair in zip(contents, found)], columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
-
-    return texts.join(places, "text_id", "left").select(F.col("document").alias(document), cut("text", "places").alias("cut")).select(
-        document, "cut.*")
+    def cut(contents: pd.Series, first: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_cut(*row) for row in zip(contents, first, spans)],
+                            columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+    marks = firsts.join(spans, "number", "left")
+    return joined(marks, "left").select(
+        F.col("document").alias(document), cut("text", F.col("first_id").isNotNull(), "spans").alias("cut"),
+    ).select(document, "cut.*")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

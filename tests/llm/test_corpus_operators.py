@@ -77,6 +77,42 @@ def test_repeated_bytes_match_every_window(documents, texts):
         assert tuple(row)[1:] == (len(text), sum(marks), spans, hashlib.sha256(kept).hexdigest())
 
 
+@pytest.mark.parametrize("crowd", [3, 20_000])
+def test_repeated_bytes_of_copies_and_common_passages(spark, monkeypatch, crowd):
+    """Whole copies, a passage in every text, periodic text, repeated ids and a missing id, all made up for the test."""
+    monkeypatch.setattr(repeated_bytes, "CROWD", crowd)
+    draw = random.Random(5)
+    passage = "".join(draw.choices("abcdefgh ", k=120))
+    rows = [(i, "".join(draw.choices("ijklmn ", k=70)) + passage + "".join(draw.choices("opqrs ", k=70))) for i in range(40)]
+    rows += [(i + 50, rows[i % 7][1]) for i in range(30)] + [(90, "ab" * 400), (91, "x" + "ba" * 100), (92, "short"), (93, "short")]
+    rows += [(5, rows[6][1]), (None, rows[3][1]), (None, "yz" * 60), (None, "zy" * 60)]
+    order = {i: i if i is not None else 1000 for i, _ in rows}
+    first = {}
+    for i, text in sorted(rows, key=lambda row: order[row[0]]):
+        for p in range(len(text) - 49):
+            first.setdefault(text[p : p + 50], order[i])
+    expected = Counter()
+    for i, text in rows:
+        marks = bytearray(len(text))
+        for p in range(len(text) - 49):
+            if first[text[p : p + 50]] < order[i]:
+                marks[p : p + 50] = b"\1" * 50
+        kept = bytes(c for c, mark in zip(text.encode(), marks) if not mark)
+        spans = len([run for run in bytes(marks).split(b"\0") if run])
+        expected[(i, len(text), sum(marks), spans, hashlib.sha256(kept).hexdigest())] += 1
+    found = repeated_bytes.find_repeated_bytes(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert Counter(map(tuple, found)) == expected
+
+
+def test_repeated_bytes_exchange_few_rows():
+    """Texts that share nothing exchange one row per run of strings, not one per position."""
+    draw = random.Random(7)
+    text = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=20_000)).encode()
+    starts, counts, _ = repeated_bytes._runs(np.frombuffer(text, np.uint8), np.array([0, 12_000, 20_000]))
+    assert counts.sum() == 20_000 - 2 * 49
+    assert len(starts) < 20_000 / 10
+
+
 def test_quality_counts(documents, texts):
     rows = {row["doc_id"]: row["measures"] for row in line_quality.judge_documents(documents).collect()}
     for i, text in texts:
