@@ -27,11 +27,13 @@ from marketlens.llm.text_arrays import SliceHashes, lower, text_chunks
 
 LENGTHS = (4, 5, 6)
 BUCKET_BITS = 22
+#: Every byte of a chunk begins three n-grams, each a few numbers long while it is hashed and sorted.
+CHUNK_BYTES = 1 << 17
 
 
 def _row_features(texts: pa.Array, keep: np.ndarray | None = None) -> Iterator[tuple]:
     """Per chunk of texts, the first and last row and the distinct (row in the chunk, bucket) pairs, of those in ``keep``."""
-    for first, data, offsets in text_chunks(texts):
+    for first, data, offsets in text_chunks(texts, CHUNK_BYTES):
         hashes = SliceHashes(lower(data))
         rows_of = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         found = []
@@ -55,7 +57,7 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for first, _, rows, buckets in _row_features(batch["text"]):
             label = toxic[first + rows]
             for c in (0, 1):
-                counts[c] += np.bincount(buckets[label == c], minlength=1 << BUCKET_BITS).astype(np.int32)
+                np.add.at(counts[c], buckets[label == c], np.int32(1))
     used = np.flatnonzero(counts.any(axis=0))
     for part in np.array_split(used, len(used) // 100_000 + 1):
         yield pa.RecordBatch.from_arrays(

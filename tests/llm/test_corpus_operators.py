@@ -4,11 +4,13 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -277,6 +279,20 @@ def test_classifier_ranks_held_out_texts(spark):
     assert 0 <= scores[999] < 0.5
 
 
+def test_counting_ngrams_takes_little_memory():
+    letters = np.random.default_rng(7).integers(97, 123, 1_500_000, dtype=np.uint8).tobytes().decode()
+    texts = [letters[i : i + 3000] for i in range(0, len(letters), 3000)]
+    batch = pa.RecordBatch.from_arrays([pa.array([i % 2 for i in range(len(texts))], pa.int32()), pa.array(texts)], ["toxic", "text"])
+    tracemalloc.start()
+    try:
+        held = sum(np.asarray(part["clean"]).sum() + np.asarray(part["toxic"]).sum() for part in toxicity._class_counts(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert held > 4_000_000
+    assert peak < 120 << 20
+
+
 def test_main_text_leaves_the_surroundings_out():
     page = ('<body><nav><a href="/">Home</a></nav><div class="ad">Buy now, this is a long advert text</div><article><h1>Head</h1>'
             "<p>One &amp;\n two.<br><p>Three</article><section id=comments><p>Nice</section><footer>(c)</footer></body>")
