@@ -20,10 +20,14 @@ def append_snapshots(loads: DataFrame, path: str) -> None:
     """Write one or many loads; each version carried replaces what the store has under it."""
     for version in _versions_with_dropped_sources(loads, path):
         replace_version(loads, path, version)
+    tasks = int(loads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        loads.select(*COLUMNS)
+        # Neighbouring loads go to one task, so each has one file per source, and a large one is shared by several tasks.
+        loads.select(*COLUMNS).repartitionByRange(tasks, "version", "source", "headline")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        # Files are staged until the whole load is written, so each task may move its own there.
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         .partitionBy("version", "source")
         .parquet(path)
     )

@@ -86,3 +86,13 @@ def test_reload_drops_sources_that_the_version_no_longer_has(spark, scratch_dir)
     snapshots.append_snapshots(spark.createDataFrame([("s", "a9", 1, "A")], schema), path)
     stored = {tuple(r)[1:] for r in snapshots.read_snapshots(spark, path).collect()}
     assert stored == {("a9", 1, "A"), ("b2", 2, "B")}
+
+
+def test_loads_spread_over_many_tasks_are_stored_in_few_files(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "gathered-snapshots")
+    rows = [("s", f"h{i}", i % 3, "AB"[i % 2]) for i in range(240)]
+    loads = spark.createDataFrame(rows, "summary string, headline string, version bigint, source string").repartition(12)
+    snapshots.append_snapshots(loads, path)
+    assert sorted(tuple(r) for r in snapshots.read_snapshots(spark, path).collect()) == sorted(rows)
+    files = [name for _, _, names in os.walk(path) for name in names if name.endswith(".parquet")]
+    assert len(files) <= 6 + int(spark.conf.get("spark.sql.shuffle.partitions"))
