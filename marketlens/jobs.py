@@ -11,6 +11,7 @@ stores lie in a fresh folder for each run.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -68,13 +69,14 @@ def asof_sentiment(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def batch_features(spark: SparkSession, root: str) -> DataFrame:
-    """The 28 model features per historical tick."""
+def batch_features(spark: SparkSession, root: str, label: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The 28 model features per historical tick, and what ``label`` adds to the ticks."""
     return feat.batch_features(
         tables.ticks(spark, root),
         tables.transactions(spark, root),
         tables.news(spark, root),
         tables.lexicon(spark, root),
+        label=label,
     )
 
 
@@ -377,7 +379,7 @@ def training_table(spark: SparkSession, root: str, store: str | None = None) ->
     """Build the labelled training rows, store them as a catalog table and read them back."""
     store = store or storage.new_run_folder(spark, "training")
     path = f"{store}/warehouse"
-    stored = training.write_training_table(spark, training.training_rows(batch_features(spark, root)), path)
+    stored = training.write_training_table(spark, labelled_features(spark, root), path)
     _note(spark, root, "training", training.table_folder(path))
     return stored
 
@@ -621,4 +623,4 @@ def feed_message_validation(spark: SparkSession, root: str, store: str | None =
 
 def labelled_features(spark: SparkSession, root: str) -> DataFrame:
     """The 28 features of every historical tick with its next-price label (not stored)."""
-    return training.training_rows(batch_features(spark, root))
+    return batch_features(spark, root, training.label_next_rise).select(*training.TRAINING_COLUMNS)

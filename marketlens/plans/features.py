@@ -18,6 +18,8 @@ by its volume.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -163,6 +165,7 @@ def features_from_typed(
     tx_seconds: DataFrame,
     pivoted: DataFrame,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    label: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The 28 features for typed ticks (repeats and ticks without an event time are dropped).
 
@@ -170,6 +173,8 @@ def features_from_typed(
     per distinct transaction with its epoch second ``sec``; ``pivoted`` is
     the pivoted sentiment history. Second-level features are joined to the
     (market, second) summary first, so the tick rows are joined once.
+    ``label`` may add columns to the distinct ticks, zero-filled price
+    included, and drop some of them; they still count in the means.
     """
     ticks = keyed_ticks(ticks)
     means = price_means_by_second(ticks, bucket_seconds=bucket_seconds)
@@ -178,15 +183,19 @@ def features_from_typed(
     sentiment = sentiment_by_second(seconds, pivoted).drop("snapshot_time")
     per_second = counts.join(sentiment, on="sec", how="inner")
     per_key = means.join(per_second, on="sec", how="left")
-    joined = ticks.select("product_id", "trade_id", "timestamp", "sec", *FEATURE_QUOTES).join(
-        per_key, on=["product_id", "sec"], how="left"
-    )
+    rows = ticks.select("product_id", "trade_id", "timestamp", "sec", *FEATURE_QUOTES)
+    columns = rows.columns
+    if label is not None:
+        # Labelled before the join, the rows are moved without the other features.
+        rows = label(rows.withColumn("price", F.coalesce(F.col("price").cast("double"), F.lit(0.0))))
+    joined = rows.join(per_key, on=["product_id", "sec"], how="left")
     return joined.select(
         "product_id",
         "trade_id",
         "timestamp",
         F.lit(TICK_EVENT).alias("event"),
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURE_COLUMNS],
+        *[c for c in rows.columns if c not in columns],
     )
 
 
@@ -196,13 +205,15 @@ def batch_features(
     news: DataFrame,
     lexicon: DataFrame,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    label: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """One row of 28 zero-filled features per distinct historical tick with an event time."""
+    """One row of 28 zero-filled features per distinct historical tick with an event time, and what ``label`` adds."""
     return features_from_typed(
         normalize_ticks(ticks_raw),
         transaction_seconds(transactions_raw),
         pivot_sentiment(news, lexicon),
         bucket_seconds,
+        label,
     )
 
 

@@ -44,11 +44,6 @@ def label_next_rise(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     return nxt.where(F.col("has_next")).select(*df.columns, target.cast("int").alias("target"), *kept)
 
 
-def training_rows(features: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Zero-filled features of every labelled tick, in the stored column order."""
-    return label_next_rise(features, bucket_seconds).select(*TRAINING_COLUMNS)
-
-
 def write_training_table(
     spark: SparkSession,
     rows: DataFrame,

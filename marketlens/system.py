@@ -46,7 +46,7 @@ def published_sentiment(spark: SparkSession, store: str) -> dict[str, float]:
 
 def store_training_table(spark: SparkSession, root: str, store: str) -> None:
     """Replace the stored training table with the labelled features of all history."""
-    replace_table(training.training_rows(jobs.batch_features(spark, root)), f"{store}/training")
+    replace_table(jobs.labelled_features(spark, root), f"{store}/training")
 
 
 def train_from_store(spark: SparkSession, store: str) -> int | None:

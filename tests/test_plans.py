@@ -39,3 +39,12 @@ def test_transaction_scan_prunes_nested_fields(spark):
     plan = _plan(jobs.trailing_transaction_count(spark, data_root("sf0.001")))
     tx = [s for s in re.findall(r"ReadSchema: struct<(.*?)>\s", plan) if s.startswith("x:")]
     assert tx and all("inputs" not in s and "out:" not in s for s in tx), tx
+
+
+def test_labels_do_not_compute_the_features_twice(spark):
+    """Labels add one join, that of each minute's first price."""
+    def joins(df):
+        return _plan(df).count("Join ")
+
+    root = data_root("sf0.001")
+    assert joins(jobs.labelled_features(spark, root)) == joins(jobs.batch_features(spark, root)) + 1
