@@ -8,6 +8,7 @@ per-bucket summary:
 
 * trailing sums - events are pre-aggregated per second and copied into
   the (at most two) buckets whose points can see them;
+* trailing means - rows are copied into the next bucket if it can see them;
 * next value - a bucket's last row takes the head of the next bucket;
 * carry forward - a bucket falls back to the last value of earlier buckets;
 * running sum - a bucket adds the total of earlier buckets.
@@ -92,6 +93,48 @@ def trailing_sums(
     return timeline.select(*keys, sec, "_point", *sums).where(F.col("_point")).drop("_point")
 
 
+def trailing_means(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sec: str,
+    value: str,
+    horizons: dict[str, int],
+    bucket: str,
+    bucket_seconds: int,
+) -> DataFrame:
+    """Add to each row the mean ``value`` of its series over the seconds ``[s - N, s - 1]``.
+
+    ``horizons`` maps each new column to its N; ``order`` orders the rows
+    of one second. A mean is NULL when no non-NULL value falls in its frame. The row's time bucket is kept as
+    ``bucket``: the result is already partitioned by ``keys`` and it, so
+    further windows over them move no rows.
+    """
+    keys = list(keys)
+    longest = max(horizons.values())
+    width = max(bucket_seconds, longest)
+    s = F.col(sec)
+    seen = df.select(
+        "*", F.explode(F.sequence(time_bucket(s, width), time_bucket(s + F.lit(longest), width))).alias(bucket)
+    )
+    # A second's values are added up first, in their order, and stand in its first row:
+    # rows of one second have no order in a range of seconds, and sums would vary with it.
+    second = Window.partitionBy(*keys, bucket, sec).orderBy(*order)
+    whole = second.rowsBetween(_UNBOUNDED, Window.unboundedFollowing)
+    first = F.row_number().over(second) == 1
+    summed = seen.select(
+        "*",
+        F.when(first, F.sum(value).over(whole)).alias("_sum"),
+        F.when(first, F.count(value).over(whole)).alias("_n"),
+    )
+    w = Window.partitionBy(*keys, bucket).orderBy(sec)
+    means = [
+        F.try_divide(F.sum("_sum").over(w.rangeBetween(-n, -1)), F.sum("_n").over(w.rangeBetween(-n, -1))).alias(name)
+        for name, n in horizons.items()
+    ]
+    return summed.select(*seen.columns, *means).where(F.col(bucket) == time_bucket(s, width))
+
+
 def next_in_series(
     df: DataFrame,
     keys: Sequence[str],

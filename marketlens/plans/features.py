@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marketlens.constants import (
     AVG_PRICE_COLUMNS,
-    DEFAULT_BUCKET_SECONDS,
+    FEATURE_BUCKET_SECONDS,
     FEATURE_COLUMNS,
     FEATURE_QUOTES,
     HORIZONS,
@@ -38,7 +38,7 @@ from marketlens.functions.parsing import epoch_second
 from marketlens.operators.asof import asof_backward
 from marketlens.operators.normalize import normalize_ticks, timed_ticks, transaction_seconds
 from marketlens.operators.sentiment import pivot_sentiment
-from marketlens.operators.series import trailing_sums
+from marketlens.operators.series import trailing_means, trailing_sums
 
 TICK_KEY = ("product_id", "trade_id")
 
@@ -59,31 +59,15 @@ def keyed_ticks(typed: DataFrame) -> DataFrame:
     return timed.dropDuplicates(["product_id", "trade_id"])
 
 
-def price_means_by_second(
-    ticks: DataFrame,
-    horizons=HORIZONS,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-) -> DataFrame:
-    """Trailing mean prices per (product_id, sec) that has a tick.
+def with_price_means(ticks: DataFrame, bucket_seconds: int = FEATURE_BUCKET_SECONDS) -> DataFrame:
+    """Add each tick's trailing mean prices and its time bucket ``_bucket``.
 
-    ``ticks`` must carry ``product_id``, ``sec`` and ``price``.
+    ``ticks`` must carry ``product_id``, ``trade_id``, ``timestamp``, ``sec``
+    and ``price``.
     """
-    per_second = ticks.groupBy("product_id", "sec").agg(
-        F.sum("price").alias("price_sum"),
-        F.count("price").cast("double").alias("price_n"),
-    )
-    sums = trailing_sums(
-        None, per_second, ["product_id"], "sec", ["price_sum", "price_n"], horizons, bucket_seconds
-    )
-    return sums.select(
-        "product_id",
-        "sec",
-        *[
-            F.when(F.col(f"price_n_{n}") > 0, F.col(f"price_sum_{n}") / F.col(f"price_n_{n}")).alias(
-                f"avg_price_last_{n}s"
-            )
-            for n in horizons
-        ],
+    horizons = dict(zip(AVG_PRICE_COLUMNS, HORIZONS))
+    return trailing_means(
+        ticks, ["product_id"], ["timestamp", "trade_id"], "sec", "price", horizons, "_bucket", bucket_seconds
     )
 
 
@@ -91,7 +75,7 @@ def transaction_counts_by_second(
     seconds: DataFrame,
     tx_seconds: DataFrame,
     horizons=HORIZONS,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int = FEATURE_BUCKET_SECONDS,
 ) -> DataFrame:
     """Trailing transaction counts for each distinct ``sec`` of ``seconds``.
 
@@ -129,17 +113,14 @@ def sentiment_by_second(seconds: DataFrame, pivoted: DataFrame) -> DataFrame:
     )
 
 
-def trailing_avg_price(ticks_raw: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def trailing_avg_price(ticks_raw: DataFrame, bucket_seconds: int = FEATURE_BUCKET_SECONDS) -> DataFrame:
     """Per tick: mean price of the same market over the previous 15, 30 and 60 whole seconds."""
     ticks = keyed_ticks(normalize_ticks(ticks_raw))
-    means = price_means_by_second(ticks, bucket_seconds=bucket_seconds)
-    return ticks.select("product_id", "trade_id", "timestamp", "sec").join(
-        means, on=["product_id", "sec"], how="left"
-    ).select("product_id", "trade_id", "timestamp", *AVG_PRICE_COLUMNS)
+    return with_price_means(ticks, bucket_seconds).select("product_id", "trade_id", "timestamp", *AVG_PRICE_COLUMNS)
 
 
 def trailing_transaction_count(
-    ticks_raw: DataFrame, transactions_raw: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+    ticks_raw: DataFrame, transactions_raw: DataFrame, bucket_seconds: int = FEATURE_BUCKET_SECONDS
 ) -> DataFrame:
     """Per tick: chain transactions in the previous 15, 30 and 60 whole seconds."""
     ticks = tick_seconds(timed_ticks(ticks_raw)).select("product_id", "trade_id", "timestamp", "sec")
@@ -164,31 +145,31 @@ def features_from_typed(
     ticks: DataFrame,
     tx_seconds: DataFrame,
     pivoted: DataFrame,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int = FEATURE_BUCKET_SECONDS,
     label: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The 28 features for typed ticks (repeats and ticks without an event time are dropped).
 
     ``ticks`` carries the normalized tick columns; ``tx_seconds`` one row
     per distinct transaction with its epoch second ``sec``; ``pivoted`` is
-    the pivoted sentiment history. Second-level features are joined to the
-    (market, second) summary first, so the tick rows are joined once.
-    ``label`` may add columns to the distinct ticks, zero-filled price
-    included, and drop some of them; they still count in the means.
+    the pivoted sentiment history. Prices are averaged, and ticks labelled,
+    where a market's ticks lie side by side; what depends on the second
+    alone is joined last. ``label`` may add columns to the distinct ticks,
+    zero-filled price included, and drop some of them; they still count in
+    the means.
     """
-    ticks = keyed_ticks(ticks)
-    means = price_means_by_second(ticks, bucket_seconds=bucket_seconds)
-    seconds = means.select("sec").distinct()
+    # Copies of a tick share its second, so the seconds need no other dedupe.
+    seconds = ticks.where(F.col("timestamp").isNotNull()).select(epoch_second("timestamp").alias("sec")).distinct()
     counts = transaction_counts_by_second(seconds, tx_seconds, bucket_seconds=bucket_seconds)
     sentiment = sentiment_by_second(seconds, pivoted).drop("snapshot_time")
     per_second = counts.join(sentiment, on="sec", how="inner")
-    per_key = means.join(per_second, on="sec", how="left")
-    rows = ticks.select("product_id", "trade_id", "timestamp", "sec", *FEATURE_QUOTES)
+    ticks = keyed_ticks(ticks).select("product_id", "trade_id", "timestamp", "sec", *FEATURE_QUOTES)
+    rows = with_price_means(ticks, bucket_seconds)
     columns = rows.columns
     if label is not None:
         # Labelled before the join, the rows are moved without the other features.
         rows = label(rows.withColumn("price", F.coalesce(F.col("price").cast("double"), F.lit(0.0))))
-    joined = rows.join(per_key, on=["product_id", "sec"], how="left")
+    joined = rows.join(per_second, on="sec", how="left")
     return joined.select(
         "product_id",
         "trade_id",
@@ -204,7 +185,7 @@ def batch_features(
     transactions_raw: DataFrame,
     news: DataFrame,
     lexicon: DataFrame,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int = FEATURE_BUCKET_SECONDS,
     label: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One row of 28 zero-filled features per distinct historical tick with an event time, and what ``label`` adds."""

@@ -33,12 +33,12 @@ def label_next_rise(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     """Add ``target`` (1 if the market's next price is strictly higher) and drop last ticks.
 
     ``df`` carries ``product_id``, ``trade_id``, ``timestamp`` and a
-    non-NULL ``price``. The next price itself is kept under the name
-    ``next_price``, if given.
+    non-NULL ``price``; a time bucket ``_bucket`` that it has already is
+    used. The next price itself is kept under the name ``next_price``, if
+    given.
     """
-    nxt = next_in_series(
-        with_bucket(df, bucket_seconds), ["product_id"], list(ORDER), "_bucket", ["price"], prefix="_next_"
-    )
+    bucketed = df if "_bucket" in df.columns else with_bucket(df, bucket_seconds)
+    nxt = next_in_series(bucketed, ["product_id"], list(ORDER), "_bucket", ["price"], prefix="_next_")
     target = F.when(F.col("_next_price") > F.col("price"), F.lit(1)).otherwise(F.lit(0))
     kept = [F.col("_next_price").alias(next_price)] if next_price else []
     return nxt.where(F.col("has_next")).select(*df.columns, target.cast("int").alias("target"), *kept)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.series import carry_forward, next_in_series, running_sum, time_bucket
+from marketlens.operators.series import carry_forward, next_in_series, running_sum, time_bucket, trailing_means
 
 ORDER = ["t", "i"]
 
@@ -59,3 +59,14 @@ def test_fused_next_and_carry_equals_separate(spark, width):
     assert sorted(map(tuple, fused.select(*cols).collect()), key=str) == sorted(
         map(tuple, separate.select(*cols).collect()), key=str
     )
+
+
+def test_trailing_means_see_the_seconds_before_across_buckets(spark):
+    rows = [("A", s, v) for s, v in [(0, 1.0), (59, 3.0), (59, None), (60, 5.0), (119, 7.0), (180, 9.0)]] + [("B", 60, 2.0)]
+    df = spark.createDataFrame(rows, "k string, sec long, v double")
+    for width in (1, 60, 900):
+        out = trailing_means(df, ["k"], ["v"], "sec", "v", {"m1": 1, "m60": 60}, "bucket", width)
+        got = {(r.k, r.sec): (r.m1, r.m60) for r in out.collect()}
+        assert out.count() == len(rows)
+        assert got == {("A", 0): (None, None), ("A", 59): (None, 1.0), ("A", 60): (3.0, 2.0), ("A", 119): (None, 4.0),
+                       ("A", 180): (None, None), ("B", 60): (None, None)}, width

@@ -1,11 +1,13 @@
 """Worked examples of the trailing features, labels, as-of sentiment and returns."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators.asof import asof_backward
+from marketlens.operators.normalize import normalize_ticks, transaction_seconds
 from marketlens.operators.sentiment import pivot_stats, sentiment_stats
 from marketlens.plans import backtest, features, training
 from tests.builders import ORIGIN_SEC, predictions, tick_row, ticks, transaction_row, transactions
@@ -55,6 +57,15 @@ def test_trailing_features_and_label(spark, bucket):
         assert labels.get(10 + i) == want[6]
 
 
+def test_a_markets_ticks_are_brought_together_once(spark):
+    """Trailing prices and labels share one exchange; two more find and bring the first price of each bucket."""
+    tick_df, tx_df = _raw(spark)
+    pivot = spark.createDataFrame([], "timestamp timestamp, " + ", ".join(f"{c} double" for c in features.SENTIMENT_COLUMNS))
+    labelled = features.features_from_typed(normalize_ticks(tick_df), transaction_seconds(tx_df), pivot, label=training.label_next_rise)
+    plan = labelled._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(product_id#\d+, (?:_bucket|sec)#", plan)) == 3
+
+
 def test_trailing_mean_is_null_without_priced_ticks_and_nan_propagates(spark):
     rows = [tick_row("A-USD", 1, 0.0, "n/a"), tick_row("A-USD", 2, 1.0, "5"),
             tick_row("A-USD", 3, 2.0, "NaN"), tick_row("A-USD", 4, 3.0, "7")]
